@@ -15,14 +15,10 @@ from ballpark.operators.games import game_winners
 from ballpark.operators.manifest import GAME_UNIT, restrict_to_manifest
 from ballpark.schemas import LINE_KEY, LINESCORE
 
-# Half-innings order as one number: inning first, then half. Keeping it a
-# single long lets a range frame take "strictly earlier halves".
-HALF_ORDER = "_half_ord"
-
-
-def half_inning_order(inning: str = "inning", half: str = "half") -> Column:
-    """Order key of a half-inning: ``inning · 2^32 + half`` (numeric order)."""
-    return F.col(inning).cast("long") * F.lit(4294967296) + F.col(half).cast("long")
+# Order of a game's half-innings: inning, then half, as numbers, missing
+# values last; repeated half-innings keep their line order.
+def half_inning_order() -> list[Column]:
+    return [F.col("inning").asc_nulls_last(), F.col("half").asc_nulls_last(), F.col("line_no").asc()]
 
 
 def winning_linescore_lines(linescore_feed: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -42,22 +38,21 @@ def winning_linescore_lines(linescore_feed: DataFrame, manifest: DataFrame) -> D
 def running_scores(lines: DataFrame) -> DataFrame:
     """Add ``battingteam_score`` and ``battingteam_score_diff`` before each half.
 
-    The score is the batting team's runs over its strictly earlier halves, 0 in
-    its first; the margin subtracts the other team's earlier runs. A null run
+    The score is the batting team's runs over its earlier halves, 0 in its
+    first; the margin subtracts the other team's earlier runs. A null run
     count poisons what follows it: the team's later scores and all later
     margins are null. Both are guarded by null counts over the same frames.
     """
     before = (Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*GAME_UNIT).orderBy(HALF_ORDER).rangeBetween(*before)
-    w_own = Window.partitionBy(*GAME_UNIT, "battingteamid").orderBy(HALF_ORDER).rangeBetween(*before)
+    w_all = Window.partitionBy(*GAME_UNIT).orderBy(*half_inning_order()).rowsBetween(*before)
+    w_own = Window.partitionBy(*GAME_UNIT, "battingteamid").orderBy(*half_inning_order()).rowsBetween(*before)
     runs = F.col("runs")
     own_runs = F.coalesce(F.sum(runs).over(w_own), F.lit(0))
     own_nulls = F.coalesce(F.count_if(runs.isNull()).over(w_own), F.lit(0))
     all_runs = F.coalesce(F.sum(runs).over(w_all), F.lit(0))
     all_nulls = F.coalesce(F.count_if(runs.isNull()).over(w_all), F.lit(0))
     return (
-        lines.withColumn(HALF_ORDER, half_inning_order())
-        .withColumn("battingteam_score", F.when(own_nulls == 0, own_runs).cast("int"))
+        lines.withColumn("battingteam_score", F.when(own_nulls == 0, own_runs).cast("int"))
         .withColumn(
             "battingteam_score_diff",
             F.when(all_nulls == 0, F.lit(2) * own_runs - all_runs).cast("int"),

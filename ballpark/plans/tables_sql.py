@@ -79,7 +79,8 @@ ls_teams AS (
     FROM ls_win GROUP BY gamePk
 ),
 ls_two AS (
-    SELECT w.* FROM ls_win w JOIN ls_teams t ON w.gamePk = t.gamePk WHERE t.team_count = 2
+    SELECT w.*, row_number() OVER (PARTITION BY w.gamePk ORDER BY w.inning NULLS LAST, w.half NULLS LAST, w.line_no) AS pos
+    FROM ls_win w JOIN ls_teams t ON w.gamePk = t.gamePk WHERE t.team_count = 2
 ),
 ls_cand AS (
     SELECT r.gamePk AS gamepk, r.line_no, r.inning, r.half, r.battingteamid, r.runs, r.hits,
@@ -92,7 +93,7 @@ ls_cand AS (
                 - coalesce(sum(e.runs) FILTER (WHERE e.battingteamid IS DISTINCT FROM r.battingteamid), 0) END
             AS battingteam_score_diff
     FROM ls_two r LEFT JOIN ls_two e
-        ON e.gamePk = r.gamePk AND (e.inning < r.inning OR (e.inning = r.inning AND e.half < r.half))
+        ON e.gamePk = r.gamePk AND e.pos < r.pos
     GROUP BY r.gamePk, r.line_no, r.inning, r.half, r.battingteamid, r.runs, r.hits, r.errors, r.leftOnBase
 ),
 ls_flag AS (
