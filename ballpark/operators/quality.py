@@ -84,17 +84,19 @@ def flag_rejected_games(df: DataFrame, game_unit: list[str]) -> DataFrame:
     return df.withColumn(REJECTED, F.bool_or(F.size(VIOLATIONS) > 0).over(w))
 
 
-def accepted_rows(candidates: DataFrame, contract: TableContract) -> DataFrame:
-    """Rows of games without any violation, in the contract's columns and types."""
+def accepted_rows(candidates: DataFrame, contract: TableContract, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of games without any violation, in the contract's columns and types
+    (plus any ``keep`` columns, such as the folder date)."""
     return candidates.filter(~F.col(REJECTED)).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.schema.fields]
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.schema.fields], *keep
     )
 
 
-def _exploded(candidates: DataFrame, table_name: str) -> DataFrame:
+def _exploded(candidates: DataFrame, table_name: str, extra: tuple[str, ...] = ()) -> DataFrame:
     return candidates.filter(F.size(VIOLATIONS) > 0).select(
         F.lit(table_name).alias("table_name"),
         F.col("gamepk").cast("long").alias("gamepk"),
+        *extra,
         F.explode(VIOLATIONS).alias("v"),
     )
 
@@ -124,17 +126,20 @@ def type_report(candidates: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def reasons_by_game(candidates: DataFrame, table_name: str) -> DataFrame:
-    """``(table_name, gamepk, reasons)`` for every game set aside from a table."""
+def reasons_by_game(candidates: DataFrame, table_name: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``(table_name, gamepk, reasons)`` for every game set aside from a table.
+
+    ``extra`` columns (such as the folder date) are carried into the key.
+    """
     label = F.element_at(
         F.create_map(*[x for kv in RULE_LABELS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]),
         F.col("v.rule"),
     )
     return (
-        _exploded(candidates, table_name)
-        .select("table_name", "gamepk", label.alias("reason"))
+        _exploded(candidates, table_name, extra)
+        .select("table_name", "gamepk", *extra, label.alias("reason"))
         .filter(F.col("reason").isNotNull())
-        .groupBy("table_name", "gamepk")
+        .groupBy("table_name", "gamepk", *extra)
         .agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
     )
 

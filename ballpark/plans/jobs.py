@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballpark.plans import audits, baserunning, checks, season, teams
-from ballpark.plans.tables import SeasonBuild, season_from_folder
 from ballpark.operators.games import game_winners as _game_winners
 from ballpark.operators.innings import winner_max_deficit as _winner_max_deficit
 from ballpark.operators.runners import runner_counters as _runner_counters
+from ballpark.plans import audits, baserunning, checks, load, season, teams
+from ballpark.plans.tables import SeasonBuild, season_from_folder
+from ballpark.session import scratch_path
+from ballpark.sources.feeds import read_feeds
+from ballpark.streaming.folders import incremental_load as _incremental_load
 
 
 def _build(spark: SparkSession, folder: str) -> SeasonBuild:
@@ -292,3 +295,25 @@ def playid_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_text_variants(spark: SparkSession, folder: str) -> DataFrame:
     return audits.event_text_variants(_build(spark, folder).runner_play)
+
+
+# Loads ------------------------------------------------------------------------
+# Loads write under a new folder below the session's shared checkpoint root.
+
+def load_season(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_season(spark, read_feeds(spark, folder), scratch_path(spark, "season"))
+
+
+def season_report(spark: SparkSession, folder: str) -> DataFrame:
+    return load.season_report(spark, read_feeds(spark, folder), scratch_path(spark, "season_report"))
+
+
+def incremental_load(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Apply the feeds' folders in ``batches`` consecutive date ranges, oldest
+    first. The folder dates (one per delivery day) are the only values brought
+    to the driver."""
+    feeds = read_feeds(spark, folder)
+    dates = [r[0] for r in feeds.games.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    size = max(1, -(-len(dates) // batches))
+    chunks = [dates[i:i + size] for i in range(0, len(dates), size)]
+    return _incremental_load(spark, feeds, scratch_path(spark, "incremental"), chunks)

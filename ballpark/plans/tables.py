@@ -28,10 +28,11 @@ class SeasonBuild:
 
     feeds: Feeds
     manifest: DataFrame
+    shared_for_games: bool = False
 
     @cached_property
     def game_candidates(self) -> DataFrame:
-        return game_candidates(self.feeds.games)
+        return game_candidates(self.feeds.games, self.manifest if self.shared_for_games else None)
 
     @cached_property
     def linescore_candidates(self) -> DataFrame:
@@ -65,8 +66,15 @@ class SeasonBuild:
 
 
 def build_season(feeds: Feeds, manifest: DataFrame | None = None) -> SeasonBuild:
-    """Plans for all three tables over ``feeds``."""
-    return SeasonBuild(feeds=feeds, manifest=manifest if manifest is not None else latest_snapshot(feeds.games))
+    """Plans for all three tables over ``feeds``.
+
+    Without ``manifest`` each game's winning folder is its latest one. A given
+    manifest of ``(gamePk, snapshot_date)`` pairs is used by all three tables;
+    with several pairs per game, each folder is built as if it won.
+    """
+    if manifest is None:
+        return SeasonBuild(feeds=feeds, manifest=latest_snapshot(feeds.games))
+    return SeasonBuild(feeds=feeds, manifest=manifest, shared_for_games=True)
 
 
 def season_from_folder(spark: SparkSession, folder: str) -> SeasonBuild:
