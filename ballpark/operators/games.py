@@ -69,15 +69,15 @@ def game_candidates(game_feed: DataFrame, manifest: DataFrame | None = None) ->
     typed = typed_game_lines(winning_game_lines(game_feed, manifest))
     checks = Q.contract_checks(GAME)
     checks += [
-        Q.when_violation(
+        Q.Check(
             F.col("_gamedate_text").isNotNull() & F.col("gamedate").isNull(),
             "bad_value", "gamedate", F.col("_gamedate_text"),
         ),
-        Q.when_violation(
+        Q.Check(
             F.col("_officialdate_text").isNotNull() & F.col("officialdate").isNull(),
             "bad_value", "officialdate", F.col("_officialdate_text"),
         ),
-        Q.when_violation(F.col("_key_rows") > 1, "primary_key"),
+        Q.Check(F.col("_key_rows") > 1, "primary_key"),
     ]
     annotated = Q.with_violations(typed, checks)
     return Q.flag_rejected_games(annotated, ["gamepk", "_snapshot_date"])

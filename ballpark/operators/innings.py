@@ -86,20 +86,14 @@ def linescore_candidates(linescore_feed: DataFrame, manifest: DataFrame) -> Data
         "_team_count",
         "_key_rows",
     )
+    # Games failing the two-team rule report that rule only.
     two_teams = F.col("_team_count") == 2
-    contract = [F.when(two_teams, c) for c in Q.contract_checks(LINESCORE)]
-    checks = contract + [
-        Q.when_violation(two_teams & (F.col("_key_rows") > 1), "primary_key"),
-        Q.when_violation(~two_teams, "team_count"),
+    checks = [c.only_when(two_teams) for c in Q.contract_checks(LINESCORE)]
+    checks += [
+        Q.Check(two_teams & (F.col("_key_rows") > 1), "primary_key"),
+        Q.Check(~two_teams, "team_count"),
     ]
     annotated = Q.with_violations(out, checks)
-    # Games failing the two-team rule report that rule only.
-    annotated = annotated.withColumn(
-        Q.VIOLATIONS,
-        F.when(two_teams, F.col(Q.VIOLATIONS)).otherwise(
-            F.array(Q.violation("team_count"))
-        ),
-    )
     return Q.flag_rejected_games(annotated, ["gamepk", "_snapshot_date"])
 
 

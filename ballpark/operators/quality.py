@@ -19,6 +19,7 @@ checks and the load can never disagree.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from ballpark.functions.scalar import is_uuid
 from ballpark.schemas import TableContract
 
 VIOLATIONS = "_violations"
+ROW_BAD = "_row_bad"
 REJECTED = "_game_rejected"
 
 # Rule -> quarantine reason label. ``bad_value`` has no label of its own: an
@@ -41,6 +43,19 @@ RULE_LABELS = {
 TYPE_RULES = ("bad_value", "too_long", "bad_uuid")
 
 
+@dataclass(frozen=True)
+class Check:
+    """A rule: the row breaks it when ``cond`` is true."""
+
+    cond: Column
+    rule: str
+    column_name: str | None = None
+    bad_value: Column | None = None
+
+    def only_when(self, gate: Column) -> "Check":
+        return replace(self, cond=gate & self.cond)
+
+
 def violation(rule: str, column_name: str | None = None, bad_value: Column | None = None) -> Column:
     """One violation record."""
     return F.struct(
@@ -50,28 +65,28 @@ def violation(rule: str, column_name: str | None = None, bad_value: Column | Non
     )
 
 
-def when_violation(cond: Column, rule: str, column_name: str | None = None, bad_value: Column | None = None) -> Column:
-    return F.when(cond, violation(rule, column_name, bad_value))
-
-
-def contract_checks(contract: TableContract) -> list[Column]:
+def contract_checks(contract: TableContract) -> list[Check]:
     """Not-null, length and UUID checks of a table contract, over its output columns."""
-    checks = [when_violation(F.col(c).isNull(), "not_null", c) for c in contract.required]
-    checks += [
-        when_violation(F.length(F.col(c)) > n, "too_long", c, F.col(c))
-        for c, n in contract.max_lengths.items()
-    ]
+    checks = [Check(F.col(c).isNull(), "not_null", c) for c in contract.required]
+    checks += [Check(F.length(F.col(c)) > n, "too_long", c, F.col(c)) for c, n in contract.max_lengths.items()]
     checks += [
-        when_violation(F.col(c).isNotNull() & ~is_uuid(c), "bad_uuid", c, F.col(c))
-        for c in contract.uuid_columns
+        Check(F.col(c).isNotNull() & ~is_uuid(c), "bad_uuid", c, F.col(c)) for c in contract.uuid_columns
     ]
     return checks
 
 
-def with_violations(df: DataFrame, checks: Iterable[Column]) -> DataFrame:
-    """Attach the array of violations (nulls removed) to every row."""
-    arr = F.array(*checks)
-    return df.withColumn(VIOLATIONS, F.filter(arr, lambda v: v.isNotNull()))
+def with_violations(df: DataFrame, checks: Iterable[Check]) -> DataFrame:
+    """Attach ``_violations`` (the records of broken rules) and ``_row_bad``.
+
+    ``_row_bad`` is a plain boolean OR of the rule conditions; the load path
+    only needs it, so the violation records are built only by the reports.
+    """
+    checks = list(checks)
+    records = F.array(*[F.when(c.cond, violation(c.rule, c.column_name, c.bad_value)) for c in checks])
+    bad = F.lit(False)
+    for c in checks:
+        bad = bad | F.coalesce(c.cond, F.lit(False))
+    return df.withColumn(VIOLATIONS, F.filter(records, lambda v: v.isNotNull())).withColumn(ROW_BAD, bad)
 
 
 def flag_rejected_games(df: DataFrame, game_unit: list[str]) -> DataFrame:
@@ -81,7 +96,7 @@ def flag_rejected_games(df: DataFrame, game_unit: list[str]) -> DataFrame:
     this adds no shuffle.
     """
     w = Window.partitionBy(*game_unit)
-    return df.withColumn(REJECTED, F.bool_or(F.size(VIOLATIONS) > 0).over(w))
+    return df.withColumn(REJECTED, F.bool_or(ROW_BAD).over(w))
 
 
 def accepted_rows(candidates: DataFrame, contract: TableContract, keep: tuple[str, ...] = ()) -> DataFrame:
