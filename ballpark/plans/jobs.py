@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballpark.operators.games import game_winners as _game_winners
 from ballpark.operators.innings import winner_max_deficit as _winner_max_deficit
 from ballpark.operators.runners import runner_counters as _runner_counters
-from ballpark.plans import audits, baserunning, checks, load, season, teams
+from ballpark.plans import audits, baserunning, checks, load, models, season, teams
 from ballpark.plans.tables import SeasonBuild, season_from_folder
 from ballpark.session import scratch_path
 from ballpark.sources.feeds import read_feeds
@@ -317,3 +317,10 @@ def incremental_load(spark: SparkSession, folder: str, batches: int = 4) -> Data
     size = max(1, -(-len(dates) // batches))
     chunks = [dates[i:i + size] for i in range(0, len(dates), size)]
     return _incremental_load(spark, feeds, scratch_path(spark, "incremental"), chunks)
+
+
+# Models -----------------------------------------------------------------------
+
+def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return models.win_probability_table(b.game, b.linescore)
