@@ -60,6 +60,35 @@ def previous_base(col: ColumnOrName) -> Column:
     )
 
 
+def resolve_end_base(out_base: ColumnOrName = "outBase", end: ColumnOrName = "end",
+                     is_out: ColumnOrName = "isOut") -> Column:
+    """Base where the leg ended: the normalised out base for an out, else the
+    normalised ``end``. A null out flag counts as safe."""
+    return F.when(out_or_false(is_out), normalize_base(out_base)).otherwise(normalize_base(end))
+
+
+def resolve_reached_base(endbase: ColumnOrName = "endbase", is_out: ColumnOrName = "isOut") -> Column:
+    """Last base held safely: ``endbase`` when safe, else the base before it."""
+    return F.when(out_or_false(is_out), previous_base(endbase)).otherwise(_c(endbase))
+
+
+def flag_risp(startbase: ColumnOrName = "startbase") -> Column:
+    """Runner starts in scoring position (second or third)."""
+    return _c(startbase).isin(*SCORING_POSITION)
+
+
+def flag_first_to_third(startbase: ColumnOrName = "startbase", endbase: ColumnOrName = "endbase",
+                        event: ColumnOrName = "event") -> Column:
+    """First to third by ``endbase`` (outs count), not on a home run."""
+    return (_c(startbase) == FIRST) & (_c(endbase) == THIRD) & ~is_home_run(event)
+
+
+def flag_second_to_home(startbase: ColumnOrName = "startbase", endbase: ColumnOrName = "endbase",
+                        event: ColumnOrName = "event") -> Column:
+    """Second to home by ``endbase`` (outs count), not on a home run."""
+    return (_c(startbase) == SECOND) & (_c(endbase) == HOME) & ~is_home_run(event)
+
+
 def out_or_false(col: ColumnOrName) -> Column:
     """A null out flag counts as safe when deriving bases and flags."""
     return F.coalesce(_c(col), F.lit(False))
@@ -86,6 +115,14 @@ def caught_stealing(reason: ColumnOrName = "movementreason", is_out: ColumnOrNam
     return is_steal_reason(reason) & _c(is_out)
 
 
+def classify_steal(reason: ColumnOrName = "movementreason", is_out: ColumnOrName = "is_out") -> Column:
+    """``stolen``, ``caught`` or null (no steal reason, or a null out flag)."""
+    return (
+        F.when(successful_steal(reason, is_out), F.lit("stolen"))
+        .when(caught_stealing(reason, is_out), F.lit("caught"))
+    )
+
+
 def extra_base_on_single(
     eventtype: ColumnOrName = "eventtype",
     startbase: ColumnOrName = "startbase",

@@ -35,6 +35,11 @@ def winning_linescore_lines(linescore_feed: DataFrame, manifest: DataFrame) -> D
     return lines.withColumn("_team_count", team_count)
 
 
+def two_team_games(lines: DataFrame) -> DataFrame:
+    """Lines of games whose line scores name exactly two batting teams."""
+    return lines.filter(F.col("_team_count") == 2)
+
+
 def running_scores(lines: DataFrame) -> DataFrame:
     """Add ``battingteam_score`` and ``battingteam_score_diff`` before each half.
 
@@ -112,9 +117,14 @@ def winner_max_deficit(linescore: DataFrame, game: DataFrame) -> DataFrame:
     per_team = linescore.groupBy("gamepk", "battingteamid").agg(
         F.min("battingteam_score_diff").alias("max_deficit")
     )
-    winners = game_winners(game)
+    return join_winner_innings(per_team, game_winners(game)).select(
+        "gamepk", "team_id", "team_name", F.col("max_deficit").cast("int").alias("max_deficit")
+    )
+
+
+def join_winner_innings(linescore: DataFrame, winners: DataFrame) -> DataFrame:
+    """Line-score rows batted by the game's winner (join on game and team)."""
+    ls = linescore.withColumnRenamed("gamepk", "_gamepk")
     return winners.join(
-        per_team,
-        (winners.gamepk == per_team.gamepk) & (winners.team_id == per_team.battingteamid),
-        "inner",
-    ).select(winners.gamepk, "team_id", "team_name", F.col("max_deficit").cast("int").alias("max_deficit"))
+        ls, (winners.gamepk == ls._gamepk) & (winners.team_id == ls.battingteamid), "inner"
+    ).drop("_gamepk")

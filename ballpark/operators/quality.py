@@ -107,6 +107,14 @@ def accepted_rows(candidates: DataFrame, contract: TableContract, keep: tuple[st
     )
 
 
+def isolate_bad_games(candidates: DataFrame, contract: TableContract, table_name: str | None = None,
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Split candidates into the table's rows and ``(table_name, gamepk, reasons)``
+    of the games set aside; a failing game is dropped from this table only."""
+    name = table_name or contract.name
+    return accepted_rows(candidates, contract), reasons_by_game(candidates, name)
+
+
 def _exploded(candidates: DataFrame, table_name: str, extra: tuple[str, ...] = ()) -> DataFrame:
     return candidates.filter(F.size(VIOLATIONS) > 0).select(
         F.lit(table_name).alias("table_name"),

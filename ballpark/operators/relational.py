@@ -40,6 +40,21 @@ def desc_nulls_first(col: str) -> Column:
     return F.col(col).desc_nulls_first()
 
 
+def top_k_nulls_first(df: DataFrame, desc_cols: Sequence[str], k: int, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """First ``k`` rows by ``desc_cols`` descending with nulls first, then ``tiebreak``."""
+    return top_k(df, [desc_nulls_first(c) for c in desc_cols] + [F.col(c) for c in tiebreak], k)
+
+
+def dedup_keep_last(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One row per ``keys``: the row with the greatest ``order``.
+
+    A grouped ``max`` over ``struct(order, …)``: partial aggregation keeps one
+    candidate per key and task before the shuffle, so a hot key never piles up.
+    """
+    rest = [c for c in df.columns if c not in keys and c != order]
+    return df.groupBy(*keys).agg(F.max(F.struct(order, *rest)).alias("_last")).select(*keys, "_last.*")
+
+
 def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping duplicates."""
     out = frames[0]

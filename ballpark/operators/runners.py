@@ -39,23 +39,13 @@ def derive_movement(df: DataFrame) -> DataFrame:
     ``end``; ``reachedbase`` is the last base held safely. A null out flag
     counts as safe here, while ``is_out`` keeps its null.
     """
-    out = B.out_or_false("isOut")
-    start = B.normalize_base("start")
-    end = F.when(out, B.normalize_base("outBase")).otherwise(B.normalize_base("end"))
-    hr = B.is_home_run("event")
     return (
-        df.withColumn("startbase", start)
-        .withColumn("endbase", end)
-        .withColumn("reachedbase", F.when(out, B.previous_base("endbase")).otherwise(F.col("endbase")))
-        .withColumn("is_risp", F.col("startbase").isin(*B.SCORING_POSITION))
-        .withColumn(
-            "is_firsttothird",
-            (F.col("startbase") == B.FIRST) & (F.col("endbase") == B.THIRD) & ~hr,
-        )
-        .withColumn(
-            "is_secondtohome",
-            (F.col("startbase") == B.SECOND) & (F.col("endbase") == B.HOME) & ~hr,
-        )
+        df.withColumn("startbase", B.normalize_base("start"))
+        .withColumn("endbase", B.resolve_end_base("outBase", "end", "isOut"))
+        .withColumn("reachedbase", B.resolve_reached_base("endbase", "isOut"))
+        .withColumn("is_risp", B.flag_risp("startbase"))
+        .withColumn("is_firsttothird", B.flag_first_to_third("startbase", "endbase", "event"))
+        .withColumn("is_secondtohome", B.flag_second_to_home("startbase", "endbase", "event"))
     )
 
 
@@ -95,6 +85,11 @@ def build_runner_play(runner_feed: DataFrame, manifest: DataFrame) -> DataFrame:
     return Q.accepted_rows(runner_candidates(runner_feed, manifest), RUNNER_PLAY)
 
 
+def join_plays_to_games(runner_play: DataFrame, game: DataFrame) -> DataFrame:
+    """Runner rows with their game's columns (inner join on ``gamepk``)."""
+    return runner_play.join(game, "gamepk", "inner")
+
+
 def runner_counters(runner_play: DataFrame, keys: tuple[str, ...] = ("runnerid", "runnerfullname")) -> DataFrame:
     """Per runner: plays, aggressive advances, steals, caught stealing, extra bases.
 
