@@ -124,6 +124,31 @@ def outs_by_base_and_reason(runner_play: DataFrame) -> DataFrame:
     return runner_play.filter(F.col("is_out")).groupBy("endbase", "movementreason").agg(F.count("*").alias("outs"))
 
 
+def extra_base_rates(runner_play: DataFrame) -> DataFrame:
+    """``(runnerid, runnerfullname, single_chances, single_taken, double_chances,
+    double_taken, chances, taken, rate)``: extra bases taken out of the chances.
+
+    A chance is a runner on first or second on an exact ``Single``, or on first
+    on an exact ``Double``; taken follows the extra-base rule. Counts alone
+    favour runners who are often on base; the rate does not.
+    """
+    single = (F.col("eventtype") == B.SINGLE) & F.col("startbase").isin(B.FIRST, B.SECOND)
+    double = (F.col("eventtype") == B.DOUBLE) & (F.col("startbase") == B.FIRST)
+    return (
+        runner_play.filter(single | double)
+        .groupBy(*RUNNER)
+        .agg(
+            F.count_if(single).alias("single_chances"),
+            F.count_if(B.extra_base_on_single()).alias("single_taken"),
+            F.count_if(double).alias("double_chances"),
+            F.count_if(B.extra_base_on_double()).alias("double_taken"),
+        )
+        .withColumn("chances", F.col("single_chances") + F.col("double_chances"))
+        .withColumn("taken", F.col("single_taken") + F.col("double_taken"))
+        .withColumn("rate", ratio("taken", "chances"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 # ---------------------------------------------------------------------------
@@ -198,3 +223,19 @@ FROM runner_play WHERE {STEAL_SQL} AND is_out = FALSE GROUP BY ALL HAVING count(
 OUTS_BY_BASE_AND_REASON_SQL = with_tables(
     "SELECT endbase, movementreason, count(*) AS outs FROM runner_play WHERE is_out GROUP BY ALL"
 )
+
+EXTRA_BASE_RATES_SQL = with_tables(f"""
+WITH c AS (
+    SELECT runnerid, runnerfullname,
+        count(*) FILTER (WHERE eventtype = 'Single' AND startbase IN ('1B', '2B')) AS single_chances,
+        count(*) FILTER (WHERE {SINGLE_XB_SQL}) AS single_taken,
+        count(*) FILTER (WHERE eventtype = 'Double' AND startbase = '1B') AS double_chances,
+        count(*) FILTER (WHERE {DOUBLE_XB_SQL}) AS double_taken
+    FROM runner_play
+    WHERE (eventtype = 'Single' AND startbase IN ('1B', '2B')) OR (eventtype = 'Double' AND startbase = '1B')
+    GROUP BY ALL
+)
+SELECT *, single_chances + double_chances AS chances, single_taken + double_taken AS taken,
+    (single_taken + double_taken) / (single_chances + double_chances) AS rate
+FROM c
+""")

@@ -194,8 +194,17 @@ def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return teams.team_elo_ratings(spark, _build(spark, folder).game)
 
 
+def team_comeback_rate(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return teams.team_comeback_rate(b.game, b.linescore)
+
+
 # Baserunning ----------------------------------------------------------------
 
+def extra_base_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return baserunning.extra_base_rates(_build(spark, folder).runner_play)
+
+
 def runner_season_profile(spark: SparkSession, folder: str) -> DataFrame:
     return baserunning.runner_season_profile(_build(spark, folder).runner_play)
 
