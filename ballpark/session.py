@@ -50,6 +50,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where a plan reads the same intermediate result on several branches:
+    the branches then read the written files instead of recomputing the
+    input, and a lost executor does not send recovery back to the raw feeds.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/ballpark/{purpose}/{uuid.uuid4().hex}"
