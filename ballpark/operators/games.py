@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ballpark.functions.scalar import parse_game_date, parse_game_time
 from ballpark.operators import quality as Q
-from ballpark.operators.manifest import GAME_UNIT, restrict_to_manifest
-from ballpark.schemas import GAME, LINE_KEY
+from ballpark.operators.manifest import GAME_UNIT, distinct_lines, restrict_to_manifest
+from ballpark.schemas import GAME
 
 GAME_TEXT_COLUMNS = ["_gamedate_text", "_officialdate_text"]
 
@@ -48,19 +48,19 @@ def typed_game_lines(lines: DataFrame) -> DataFrame:
 def winning_game_lines(game_feed: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Each game's distinct lines in its winning folder, with ``_key_rows``.
 
-    Without a manifest the winning folder is found with a window over the
-    game, so the whole step needs one shuffle on the game id.
+    Copies are removed first (combined map-side). Without a manifest the
+    winning folder is then found with a window over the game.
     """
+    lines = distinct_lines(game_feed)
     if manifest is None:
         w = Window.partitionBy("gamePk")
-        lines = game_feed.withColumn("_win", F.max("snapshot_date").over(w)).filter(
+        lines = lines.withColumn("_win", F.max("snapshot_date").over(w)).filter(
             F.col("snapshot_date") == F.col("_win")
         ).drop("_win")
         unit = ["gamePk"]
     else:
-        lines = restrict_to_manifest(game_feed, manifest)
+        lines = restrict_to_manifest(lines, manifest)
         unit = GAME_UNIT
-    lines = lines.dropDuplicates(LINE_KEY)
     return lines.withColumn("_key_rows", F.count("*").over(Window.partitionBy(*unit)))
 
 

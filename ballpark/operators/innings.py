@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ballpark.operators import quality as Q
 from ballpark.operators.games import game_winners
-from ballpark.operators.manifest import GAME_UNIT, restrict_to_manifest
-from ballpark.schemas import LINE_KEY, LINESCORE
+from ballpark.operators.manifest import GAME_UNIT, distinct_lines, restrict_to_manifest
+from ballpark.schemas import LINESCORE
 
 # Order of a game's half-innings: inning, then half, as numbers, missing
 # values last; repeated half-innings keep their line order.
@@ -24,10 +24,11 @@ def half_inning_order() -> list[Column]:
 def winning_linescore_lines(linescore_feed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Distinct line-score lines of each game's winning folder, with team count.
 
-    ``_team_count`` counts distinct batting-team ids of the game, a null
-    counting as one more value.
+    Copies are removed before anything is keyed by game, so repeated lines
+    are combined map-side. ``_team_count`` counts distinct batting-team ids
+    of the game, a null counting as one more value.
     """
-    lines = restrict_to_manifest(linescore_feed, manifest).dropDuplicates(LINE_KEY)
+    lines = restrict_to_manifest(distinct_lines(linescore_feed), manifest)
     w = Window.partitionBy(*GAME_UNIT)
     team_count = F.size(F.collect_set("battingteamid").over(w)) + F.max(
         F.col("battingteamid").isNull().cast("int")

@@ -15,13 +15,17 @@ from ballpark.schemas import LINE_KEY
 
 # Columns that identify one game's processing unit once a feed is restricted to
 # winning folders. ``snapshot_date`` is constant per game there, and keying on
-# both lets the join, the copy removal and every per-game step share a single
-# hash partitioning.
+# both lets the semi join and every per-game step share one hash partitioning.
 GAME_UNIT = ["gamePk", "snapshot_date"]
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """Count identical repeated lines once (same folder, game and line)."""
+    """Count identical repeated lines once (same folder, game and line).
+
+    A grouped aggregation whose partial step runs before the shuffle, so even
+    a line delivered a huge number of times reaches the shuffle as at most one
+    row per task.
+    """
     return feed.dropDuplicates(LINE_KEY)
 
 
@@ -38,8 +42,8 @@ def restrict_to_manifest(feed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Keep the feed lines of games in the manifest, from their winning folder.
 
     Lines of games that no games file holds, and lines in other folders, drop
-    out. The feed is hash-partitioned on the game unit first; the semi join and
-    all later per-game steps reuse that partitioning.
+    out. The planner broadcasts the manifest when its measured size allows;
+    otherwise it is a sort-merge semi join on the game unit, whose partitioning
+    the later per-game windows reuse.
     """
-    keyed = feed.repartition(*GAME_UNIT)
-    return keyed.join(manifest.select(*GAME_UNIT), on=GAME_UNIT, how="left_semi")
+    return feed.join(manifest.select(*GAME_UNIT), on=GAME_UNIT, how="left_semi")

@@ -22,9 +22,7 @@ def keep_last_line(lines: DataFrame) -> DataFrame:
 
     Written as a grouped ``max`` over ``struct(line_no, values…)`` rather than a
     ranking window: partial aggregation collapses repeated keys and identical
-    copies on the map side, so a hot key cannot pile up in one task. The game
-    unit leads the grouping key, so the partitioning from the manifest join is
-    reused.
+    copies on the map side, so a hot key cannot pile up in one task.
     """
     last = F.max(F.struct("line_no", *RUNNER_VALUE_COLUMNS)).alias("_last")
     return lines.groupBy(*GAME_UNIT, *PLAY_RUNNER_KEY).agg(last).select(
@@ -73,9 +71,13 @@ def project_runner_columns(df: DataFrame) -> DataFrame:
 
 
 def runner_candidates(runner_feed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Candidate ``runner_play`` rows (after keep-last) with violations."""
-    lines = restrict_to_manifest(runner_feed, manifest)
-    kept = project_runner_columns(derive_movement(keep_last_line(lines)))
+    """Candidate ``runner_play`` rows (after keep-last) with violations.
+
+    Keep-last runs before the manifest join: its key holds the folder date, so
+    the result is the same, and its partial aggregation collapses copies and
+    superseded legs before any shuffle.
+    """
+    kept = project_runner_columns(derive_movement(restrict_to_manifest(keep_last_line(runner_feed), manifest)))
     annotated = Q.with_violations(kept, Q.contract_checks(RUNNER_PLAY))
     return Q.flag_rejected_games(annotated, ["gamepk", "_snapshot_date"])
 
