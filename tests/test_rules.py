@@ -210,3 +210,11 @@ def test_home_team_conceding_first_then_winning_is_a_comeback(spark):
     assert rows == [(2, 1)]
     walk = teams.walk_off_wins(b.game, b.linescore).collect()
     assert walk == []
+
+
+def test_primary_key_check_counts_already_loaded_keys(spark):
+    b = build_season(make_feeds(spark, [game_line(21), game_line(22)], innings_lines(21, [1], [0])))
+    existing = {"game": b.game.filter("gamepk = 21"), "linescore": b.linescore}
+    rows = {(r.table_name, r.gamepk, r.inning, r.half, r.occurrences)
+            for r in checks.check_primary_key(b, existing).collect()}
+    assert rows == {("game", 21, None, None, 2), ("linescore", 21, 1, 0, 2), ("linescore", 21, 1, 1, 2)}
