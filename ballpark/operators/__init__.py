@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: manifest, table builders, checks, relational helpers."""

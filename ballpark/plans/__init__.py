@@ -1,0 +1 @@
+"""Queries and jobs over the feeds and the loaded tables."""

@@ -1,0 +1 @@
+"""Readers of the raw feeds and sinks for the loaded tables."""

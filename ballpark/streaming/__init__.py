@@ -1,0 +1 @@
+"""Incremental and Structured Streaming loads by whole-game replacement."""
