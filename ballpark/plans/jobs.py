@@ -194,6 +194,10 @@ def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return teams.team_elo_ratings(spark, _build(spark, folder).game)
 
 
+def team_pythagorean_record(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.team_pythagorean_record(_build(spark, folder).game)
+
+
 def team_comeback_rate(spark: SparkSession, folder: str) -> DataFrame:
     b = _build(spark, folder)
     return teams.team_comeback_rate(b.game, b.linescore)

@@ -381,6 +381,34 @@ def team_comeback_rate(game: DataFrame, linescore: DataFrame) -> DataFrame:
     )
 
 
+def team_pythagorean_record(game: DataFrame, exponent: float = 1.83) -> DataFrame:
+    """``(team_id, games, wins, losses, runs_scored, runs_allowed,
+    expected_win_pct, expected_wins, wins_above_expected)``.
+
+    Over scored games, all types. The expected share of wins is
+    ``RS^e / (RS^e + RA^e)``; expected wins apply it to the decided games.
+    Teams that win more than their runs suggest have been lucky in close games.
+    """
+    sides = team_sides(game.filter(scored(game))).withColumn("_o", side_outcome())
+    rs, ra = F.col("runs_scored").cast("double"), F.col("runs_allowed").cast("double")
+    share = F.when(
+        (rs + ra) > 0, F.pow(rs, exponent) / (F.pow(rs, exponent) + F.pow(ra, exponent))
+    )
+    return (
+        sides.groupBy("team_id")
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if(F.col("_o") == "win").alias("wins"),
+            F.count_if(F.col("_o") == "loss").alias("losses"),
+            F.sum("runs_for").cast("long").alias("runs_scored"),
+            F.sum("runs_against").cast("long").alias("runs_allowed"),
+        )
+        .withColumn("expected_win_pct", share)
+        .withColumn("expected_wins", F.col("expected_win_pct") * (F.col("wins") + F.col("losses")))
+        .withColumn("wins_above_expected", F.col("wins") - F.col("expected_wins"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Elo ratings: an inherently sequential rule, folded over ordered partitions
 # ---------------------------------------------------------------------------
@@ -432,7 +460,7 @@ def team_elo_ratings(spark: SparkSession, game: DataFrame, gametype: str = "R")
 # Reference SQL
 # ---------------------------------------------------------------------------
 
-_SIDES = """sides AS (
+SIDES_SQL = """sides AS (
     SELECT gamepk, gametype, gamedate, hometeamid AS team_id, awayteamid AS opponent_id, 'home' AS side,
         hometeamscore AS rf, awayteamscore AS ra FROM game
     UNION ALL
@@ -440,7 +468,7 @@ _SIDES = """sides AS (
 )"""
 
 TEAM_STANDINGS_SQL = with_tables(f"""
-WITH {_SIDES}
+WITH {SIDES_SQL}
 SELECT team_id, gametype, count(*) AS games, count(*) FILTER (WHERE rf > ra) AS wins,
     count(*) FILTER (WHERE rf < ra) AS losses, count(*) FILTER (WHERE rf = ra) AS ties,
     count(*) FILTER (WHERE rf IS NULL OR ra IS NULL) AS no_result
@@ -448,21 +476,21 @@ FROM sides GROUP BY team_id, gametype
 """)
 
 TEAM_RUN_DIFFERENTIAL_SQL = with_tables(f"""
-WITH {_SIDES}
+WITH {SIDES_SQL}
 SELECT team_id, count(*) AS games, CAST(sum(rf) AS BIGINT) AS runs_scored, CAST(sum(ra) AS BIGINT) AS runs_allowed,
     CAST(sum(rf) - sum(ra) AS BIGINT) AS run_differential
 FROM sides WHERE rf IS NOT NULL AND ra IS NOT NULL GROUP BY team_id
 """)
 
 HEAD_TO_HEAD_RECORDS_SQL = with_tables(f"""
-WITH {_SIDES}
+WITH {SIDES_SQL}
 SELECT team_id, opponent_id, count(*) FILTER (WHERE rf > ra) AS wins, count(*) FILTER (WHERE rf < ra) AS losses,
     count(*) FILTER (WHERE rf = ra) AS ties
 FROM sides WHERE rf IS NOT NULL AND ra IS NOT NULL GROUP BY team_id, opponent_id
 """)
 
 HOME_AWAY_SPLITS_SQL = with_tables(f"""
-WITH {_SIDES}
+WITH {SIDES_SQL}
 SELECT team_id,
     count(*) FILTER (WHERE side = 'home' AND rf > ra) AS home_wins,
     count(*) FILTER (WHERE side = 'home' AND rf < ra) AS home_losses,
@@ -495,7 +523,7 @@ WITH long_games AS (
     SELECT g.* FROM game g JOIN (SELECT gamepk, max(inning) AS last_inning FROM linescore GROUP BY gamepk) l
         ON g.gamepk = l.gamepk WHERE l.last_inning > g.scheduledinnings
 ),
-{_SIDES.replace('FROM game', 'FROM long_games')}
+{SIDES_SQL.replace('FROM game', 'FROM long_games')}
 SELECT team_id, count(*) AS games, count(*) FILTER (WHERE rf > ra) AS wins, count(*) FILTER (WHERE rf < ra) AS losses,
     count(*) FILTER (WHERE rf = ra) AS ties, count(*) FILTER (WHERE rf IS NULL OR ra IS NULL) AS no_result
 FROM sides GROUP BY team_id
@@ -522,7 +550,7 @@ FROM steps GROUP BY gamepk
 """)
 
 LONGEST_WIN_STREAK_SQL = with_tables(f"""
-WITH {_SIDES},
+WITH {SIDES_SQL},
 r AS (SELECT * FROM sides WHERE gametype = 'R'),
 d AS (
     SELECT team_id, rf > ra AS win,
@@ -536,7 +564,7 @@ FROM (SELECT DISTINCT team_id FROM r) t LEFT JOIN runs ON runs.team_id = t.team_
 """)
 
 TEAM_ROLLING_FORM_SQL = with_tables(f"""
-WITH {_SIDES}
+WITH {SIDES_SQL}
 SELECT team_id, gamepk, gamedate,
     CAST(count(*) OVER w AS INTEGER) AS window_games,
     CAST(sum(CASE WHEN rf > ra THEN 1 ELSE 0 END) OVER w AS INTEGER) AS last10_wins
@@ -605,7 +633,7 @@ FROM game WHERE hometeamscore <> awayteamscore GROUP BY ALL
 """)
 
 ONE_RUN_GAME_RECORDS_SQL = with_tables(f"""
-WITH {_SIDES}
+WITH {SIDES_SQL}
 SELECT team_id, count(*) FILTER (WHERE rf > ra) AS wins, count(*) FILTER (WHERE rf < ra) AS losses
 FROM sides WHERE abs(rf - ra) = 1 GROUP BY team_id
 """)
@@ -639,7 +667,7 @@ COMEBACK_DISTRIBUTION_SQL = with_tables(
 )
 
 TEAM_SEASON_SUMMARY_SQL = with_tables(f"""
-WITH {_SIDES}, {WINNER_DEFICIT_SQL},
+WITH {SIDES_SQL}, {WINNER_DEFICIT_SQL},
 last AS (
     SELECT * FROM linescore QUALIFY row_number() OVER (PARTITION BY gamepk ORDER BY inning DESC, half DESC) = 1
 ),
@@ -676,3 +704,19 @@ SELECT team_id, count(*) AS games, count(*) FILTER (WHERE worst < 0) AS trailed_
         AS comeback_rate
 FROM worst JOIN w USING (gamepk) GROUP BY team_id
 """)
+
+TEAM_PYTHAGOREAN_RECORD_SQL = with_tables(f"""
+WITH {SIDES_SQL},
+t AS (
+    SELECT team_id, count(*) AS games, count(*) FILTER (WHERE rf > ra) AS wins, count(*) FILTER (WHERE rf < ra) AS losses,
+        CAST(sum(rf) AS BIGINT) AS runs_scored, CAST(sum(ra) AS BIGINT) AS runs_allowed
+    FROM sides WHERE rf IS NOT NULL AND ra IS NOT NULL GROUP BY team_id
+),
+p AS (
+    SELECT *, CASE WHEN runs_scored + runs_allowed > 0 THEN pow(CAST(runs_scored AS DOUBLE), 1.83)
+        / (pow(CAST(runs_scored AS DOUBLE), 1.83) + pow(CAST(runs_allowed AS DOUBLE), 1.83)) END AS expected_win_pct
+    FROM t
+)
+SELECT *, expected_win_pct * (wins + losses) AS expected_wins, wins - expected_win_pct * (wins + losses) AS wins_above_expected
+FROM p
+""")
