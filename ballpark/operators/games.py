@@ -10,9 +10,6 @@ from ballpark.operators import quality as Q
 from ballpark.operators.manifest import GAME_UNIT, distinct_lines, restrict_to_manifest
 from ballpark.schemas import GAME
 
-GAME_TEXT_COLUMNS = ["_gamedate_text", "_officialdate_text"]
-
-
 def typed_game_lines(lines: DataFrame) -> DataFrame:
     """Games-file lines with lower-cased names and converted date columns.
 

@@ -16,9 +16,6 @@ from ballpark.operators.runners import PLAY_RUNNER_KEY
 from ballpark.plans.tables_sql import with_tables
 from ballpark.sources.feeds import Feeds
 
-FEED_LABELS = {"games": "games", "linescores": "linescores", "runners": "runners"}
-
-
 def snapshot_manifest(game_feed: DataFrame) -> DataFrame:
     """``(gamepk, snapshot_date, folders, lines)``: winning folder of every game."""
     lines = distinct_lines(game_feed.select("gamePk", "snapshot_date", "line_no"))
