@@ -63,3 +63,35 @@ def test_random_games_feed_matches_sql(spark, lines):
     assert_same(b.game, tables_sql.GAME_SQL, folder)
     assert_same(teams.team_standings(b.game), teams.TEAM_STANDINGS_SQL, folder)
     assert_same(audits.snapshot_manifest(b.feeds.games), audits.SNAPSHOT_MANIFEST_SQL, folder)
+
+
+half = st.fixed_dictionaries({
+    "gamepk": st.integers(1, 3),
+    "inning": st.integers(1, 4),
+    "half": st.integers(0, 1),
+    "team_pick": st.sampled_from([0, 0, 0, 1]),
+    "runs": st.sampled_from([0, 0, 1, 2, 3, None]),
+})
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(half, min_size=1, max_size=24))
+def test_random_line_scores_match_sql(spark, halves):
+    from ballpark.plans import checks
+
+    games = [game_line(g, scores=(2, 3)) for g in (1, 2, 3)]
+    rows = []
+    for n, h in enumerate(halves, start=1):
+        # Usually the side that bats in the half; sometimes a third team id.
+        team = (1 if h["half"] == 0 else 2) if h["team_pick"] == 0 else 9
+        rows.append({"gamePk": h["gamepk"], "inning": h["inning"], "half": h["half"], "battingteamid": team,
+                     "runs": h["runs"], "hits": 0, "errors": 0, "leftOnBase": 0, "snapshot_date": DAYS[0],
+                     "line_no": n})
+    folder = tempfile.mkdtemp(prefix="ballpark-random-")
+    _write(folder, "game_feed", GAME_FEED, games)
+    _write(folder, "linescore_feed", LINESCORE_FEED, rows)
+    _write(folder, "runner_feed", RUNNER_FEED, [])
+    b = build_season(read_feeds(spark, folder))
+    assert_same(b.linescore, tables_sql.LINESCORE_SQL, folder)
+    assert_same(checks.check_not_null(b), checks.CHECK_NOT_NULL_SQL, folder)
+    assert_same(teams.lead_changes(b.linescore), teams.LEAD_CHANGES_SQL, folder)
