@@ -95,3 +95,44 @@ def test_random_line_scores_match_sql(spark, halves):
     assert_same(b.linescore, tables_sql.LINESCORE_SQL, folder)
     assert_same(checks.check_not_null(b), checks.CHECK_NOT_NULL_SQL, folder)
     assert_same(teams.lead_changes(b.linescore), teams.LEAD_CHANGES_SQL, folder)
+
+
+leg = st.fixed_dictionaries({
+    "gamepk": st.integers(1, 2),
+    "at_bat": st.integers(0, 3),
+    "play": st.integers(0, 1),
+    "runner": st.integers(1, 3),
+    "start": st.sampled_from([None, "", "1B", "2B", "3B", "1b", "second"]),
+    "end": st.sampled_from([None, "1B", "2B", "3B", "score", "Home"]),
+    "out_base": st.sampled_from([None, "1B", "2B", "3B", "4B", "Home"]),
+    "is_out": st.sampled_from([True, False, False, None]),
+    "event": st.sampled_from(["Single", "single", "Double", "Home Run", "home_run", "Walk", None]),
+    "reason": st.sampled_from([None, "r_stolen_base_2b", "STOLEN BASE", "r_caught_stealing_2b", "r_adv_play"]),
+    "play_id": st.sampled_from([None, "0f8fad5b-d9cb-469f-a165-70867728950e", "abc"]),
+})
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(leg, min_size=1, max_size=20))
+def test_random_runner_legs_match_sql(spark, legs):
+    from ballpark.plans import baserunning, checks
+    from tests.feeds import runner_line
+
+    games = [game_line(g) for g in (1, 2)]
+    rows = [
+        runner_line(x["gamepk"], x["at_bat"], x["play"], x["runner"], n, start=x["start"], end=x["end"],
+                    out_base=x["out_base"], is_out=x["is_out"], event=x["event"], reason=x["reason"],
+                    play_id=x["play_id"] or "")
+        for n, x in enumerate(legs, start=1)
+    ]
+    for r, x in zip(rows, legs):
+        r["playId"] = x["play_id"]
+    folder = tempfile.mkdtemp(prefix="ballpark-random-")
+    _write(folder, "game_feed", GAME_FEED, games)
+    _write(folder, "linescore_feed", LINESCORE_FEED, [])
+    _write(folder, "runner_feed", RUNNER_FEED, rows)
+    b = build_season(read_feeds(spark, folder))
+    assert_same(b.runner_play, tables_sql.RUNNER_PLAY_SQL, folder)
+    assert_same(baserunning.runner_counters(b.runner_play), baserunning.RUNNER_COUNTERS_SQL, folder)
+    assert_same(checks.check_types(b), checks.CHECK_TYPES_SQL, folder)
+    assert_same(checks.quarantine_report(b), checks.QUARANTINE_REPORT_SQL, folder)
