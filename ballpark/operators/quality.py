@@ -116,7 +116,9 @@ def isolate_bad_games(candidates: DataFrame, contract: TableContract, table_name
 
 
 def _exploded(candidates: DataFrame, table_name: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return candidates.filter(F.size(VIOLATIONS) > 0).select(
+    # The boolean flag is cheap; the violation records are built only for the
+    # rows that break a rule.
+    return candidates.filter(F.col(ROW_BAD)).select(
         F.lit(table_name).alias("table_name"),
         F.col("gamepk").cast("long").alias("gamepk"),
         *extra,
