@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballpark.llm.tables import small_batches
+
 WINDOW = 64
 #: Steps in which entropy is measured, and the step below which a window mostly repeats itself.
 LEVELS, DULL = 1024, 384
@@ -182,7 +184,7 @@ def fit_ranking(docs: DataFrame) -> np.ndarray:
                 counts += level_counts(run)
         yield pd.DataFrame({"level": np.arange(LEVELS), "windows": counts})
 
-    table = docs.select("text").mapInPandas(count, "level int, windows long").groupBy("level").agg(F.sum("windows").alias("windows")).toPandas()
+    table = small_batches(docs).select("text").mapInPandas(count, "level int, windows long").groupBy("level").agg(F.sum("windows").alias("windows")).toPandas()
     counts = np.zeros(LEVELS, np.int64)
     counts[table["level"]] = table["windows"]
     return ranking(counts)
@@ -246,5 +248,5 @@ def edit_report(docs: DataFrame, ranks: np.ndarray | None = None) -> DataFrame:
                             likeness(own, changed), likeness(own, prints[n + 1])))
         return pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
-    return in_order(docs).mapInPandas(compare, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_chars long, edited_sha256 string, "
+    return in_order(small_batches(docs)).mapInPandas(compare, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_chars long, edited_sha256 string, "
                                       "fingerprint string, edited_fingerprint string, near_edited double, near_next double")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.llm.components import components
-from ballpark.llm.tables import keep_one_of_each, row_print, written
+from ballpark.llm.tables import keep_one_of_each, row_print, small_batches, written
 
 BITS = 64
 #: Shingles hashed at a time, to bound memory on very long texts.
@@ -114,7 +114,7 @@ def near_duplicate_report(docs: DataFrame, width: int = 3, distance: int = 3) ->
     that fingerprint, or null if there are none. An empty table gives an empty result.
     """
     identity = row_print(F.col("doc_id"), F.col("text"))
-    rows = written(docs.select("doc_id", identity.alias("print"), fingerprint(F.col("text"), width).alias("simhash")), "simhashes")
+    rows = written(small_batches(docs).select("doc_id", identity.alias("print"), fingerprint(F.col("text"), width).alias("simhash")), "simhashes")
     classes = written(rows.where("doc_id is not null").groupBy("simhash").agg(F.min("doc_id").alias("id")), "simhash_classes")
     found = components(links(classes.select("id", F.col("simhash").alias("print")), distance))
     labels = classes.join(found, F.col("id") == F.col("node"), "left").select(

@@ -11,19 +11,22 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import cache
+from struct import pack as packed
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
+from ballpark.llm.tables import small_batches
 from ballpark.llm.vocabulary import Chunks, chunks, load
 
 #: Cost of a cut in tokens of padding: at the end of a sentence, and inside one.
 SENTENCE, INSIDE = 4.0, 16.0
 #: Least distance of cuts that are considered, and the longest stretch without one.
-NEAR, FAR = 16, 64
+NEAR, FAR = 32, 64
 #: Windows planned at a time.
 BLOCK = 64
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -33,7 +36,7 @@ COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id"
 def encoder(path: str):
     """Function from text to an array of token ids, and which ids end a sentence; once per process."""
     tokenizer = load(path)
-    ids = Chunks(lambda chunk: np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes())
+    ids = Chunks(lambda chunk: packed(f"<{len(ids := tokenizer.encode(chunk, add_special_tokens=False).ids)}I", *ids))
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     for token, number in tokenizer.get_vocab().items():
         ends[number] = token.removesuffix("</w>").endswith((".", "!", "?"))
@@ -42,6 +45,8 @@ def encoder(path: str):
 
 def possible_cuts(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions in a document where a window may end, and what a cut there costs; the last is its end."""
+    if len(ids) <= NEAR:
+        return np.array([len(ids)]), np.zeros(1)
     cuts = np.flatnonzero(ends[ids]) + 1
     cuts = cuts[np.diff(cuts // NEAR, prepend=-1) > 0]
     cuts = np.append(cuts[cuts < len(ids)], len(ids))
@@ -133,19 +138,26 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 4096, end_id: i
     numbers. Repeated rows are packed each on their own. An empty table gives an empty result.
     """
 
-    def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        types = [id_type, *[pa.int64()] * (len(COLUMNS) - 1)]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], COLUMNS)
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, ends = encoder(vocabulary)
         closing = np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 36
-        documents = ((i, np.frombuffer(encode(t or "") + closing, "<u4")) for b in batches for i, t in zip(b["doc_id"], b["text"], strict=True))
+        documents = ((i, np.frombuffer(encode(t.as_py() or "") + closing, "<u4")) for b in batches for i, t in zip(b["doc_id"].to_pylist(), b["text"], strict=True))
         rows = []
         for doc_id, start, ids, total, sequence, offset in pack(documents, ends, size):
             rows.append((doc_id, start, len(ids), crc32(ids), total, first + sequence, offset))
             if len(rows) == 10_000:
-                yield pd.DataFrame(rows, columns=COLUMNS)
+                yield batch(rows)
                 rows = []
-        yield pd.DataFrame(rows, columns=COLUMNS)
+        if rows:
+            yield batch(rows)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return small_batches(docs).select("doc_id", "text").mapInArrow(
         pack_partition, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballpark.llm.tables import small_batches
+
 #: Positives and unlabelled texts that a model is fitted on, at most.
 SAMPLE = 8_000
 UPPER = bytes(range(65, 91))
@@ -103,7 +105,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, usable: Column | None
     usable = F.lit(True) if usable is None else usable
     known = labels.where(usable & F.col("quality").isNotNull()).select("doc_id", "quality")
     good, total = known.agg(F.count_if(F.col("quality") == 1), F.count("*")).first()
-    documents = docs.where(usable)
+    documents = small_batches(docs).where(usable)
     many = documents.count()
     if not good or not many:
         return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.r_[np.zeros(2 * N_FEATURES), 10.0])
@@ -138,10 +140,10 @@ def score_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3
     Empty and null texts are scored as texts without words. Repeated rows give repeated results. An empty
     table gives an empty result.
     """
-    scored = docs.select("doc_id", quality_score(F.col("text"), model).alias("score"))
+    scored = small_batches(docs).select("doc_id", quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """``docs`` whose score reaches ``threshold``, all columns kept; cases as in :func:`score_documents`."""
-    return docs.where(quality_score(F.col("text"), model) >= threshold)
+    return small_batches(docs).where(quality_score(F.col("text"), model) >= threshold)

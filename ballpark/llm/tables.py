@@ -25,6 +25,16 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that hands texts to Python in small batches.
+
+    The default of 10,000 rows at a time takes much memory when texts are long.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    return docs
+
+
 def row_print(doc_id: Column, text: Column) -> Column:
     """Hash that tells rows apart; rows equal in id and text share it."""
     return F.xxhash64(doc_id, text)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballpark.llm.tables import small_batches
 from ballpark.llm.vocabulary import Chunks, chunks, load
 
 
@@ -102,5 +103,5 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
         return pd.Series([count(t) for t in texts], dtype="int64")
 
     text = F.coalesce("text", F.lit(""))
-    counted = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), tokens(text).alias("n_tokens"))
+    counted = small_batches(docs).select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), tokens(text).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

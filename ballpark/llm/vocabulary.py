@@ -6,15 +6,19 @@ Corpora repeat most of their words, so a worker keeps what it has computed.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
 from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-#: Chunks kept per Python worker, about 100 MB; then the worker starts afresh.
-KEPT = 400_000
+#: Chunks looked up most recently that a Python worker keeps at least, at about 200 bytes each; it keeps up to twice as many.
+KEPT = 250_000
+#: Settings of a byte-pair model.
+OPTIONS = ["dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "fuse_unk", "byte_fallback", "ignore_merges"]
 #: Characters of a text that are split at a time.
 STRETCH = 1 << 20
 #: White space for ``str.split`` but not for tokenizers.
@@ -23,8 +27,13 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 @cache
 def load(path: str) -> Tokenizer:
-    """The tokenizer in ``path``, once per process. Raises if white space matters to it."""
+    """The byte-pair tokenizer in ``path``, once per process. Raises if white space matters to it."""
     tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)["model"]
+    options = {name: spec[name] for name in OPTIONS if spec.get(name) is not None}
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["merges"]]
+    tokenizer.model = BPE(spec["vocab"], merges, cache_capacity=0, **options)  # chunks are remembered here instead
     ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in ("The end, he\n  said", "the", "end", ",", "he", "said")]
     if ids[0] != sum(ids[1:], []):
         raise ValueError(f"{path}: its tokens depend on white space, case or punctuation around a word")
@@ -37,10 +46,15 @@ class Chunks(dict):
     def __init__(self, value: Callable):
         super().__init__()
         self.value = value
+        self.older: dict = {}
 
     def __missing__(self, chunk: str):
         if len(self) >= KEPT:
+            self.older = dict(self)
             self.clear()
+        if (value := self.older.get(chunk)) is not None:
+            self[chunk] = value
+            return value
         word, last = chunk[:-1], chunk[-1:]
         if last in (",", ".") and word.isalpha():
             value = self[word] + self[last]
