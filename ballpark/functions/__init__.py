@@ -1,47 +1 @@
-"""Column-level building blocks (all native Spark expressions)."""
-
-from ballpark.functions.bases import (
-    aggressive_advance,
-    caught_stealing,
-    extra_base_kind,
-    extra_base_on_double,
-    extra_base_on_single,
-    is_home_run,
-    is_steal_reason,
-    normalize_base,
-    out_or_false,
-    previous_base,
-    successful_steal,
-)
-from ballpark.functions.scalar import (
-    floor_div,
-    indicator,
-    is_uuid,
-    parse_game_date,
-    parse_game_time,
-    ratio,
-    rounded_ratio,
-    success_rate,
-)
-
-__all__ = [
-    "aggressive_advance",
-    "caught_stealing",
-    "extra_base_kind",
-    "extra_base_on_double",
-    "extra_base_on_single",
-    "floor_div",
-    "indicator",
-    "is_home_run",
-    "is_steal_reason",
-    "is_uuid",
-    "normalize_base",
-    "out_or_false",
-    "parse_game_date",
-    "parse_game_time",
-    "previous_base",
-    "ratio",
-    "rounded_ratio",
-    "success_rate",
-    "successful_steal",
-]
+"""Column expressions: parsing, exact rounding and baserunning rules."""

@@ -115,14 +115,6 @@ def caught_stealing(reason: ColumnOrName = "movementreason", is_out: ColumnOrNam
     return is_steal_reason(reason) & _c(is_out)
 
 
-def classify_steal(reason: ColumnOrName = "movementreason", is_out: ColumnOrName = "is_out") -> Column:
-    """``stolen``, ``caught`` or null (no steal reason, or a null out flag)."""
-    return (
-        F.when(successful_steal(reason, is_out), F.lit("stolen"))
-        .when(caught_stealing(reason, is_out), F.lit("caught"))
-    )
-
-
 def extra_base_on_single(
     eventtype: ColumnOrName = "eventtype",
     startbase: ColumnOrName = "startbase",
@@ -144,18 +136,6 @@ def extra_base_on_double(
     return (_c(eventtype) == DOUBLE) & (_c(startbase) == FIRST) & (_c(reachedbase) == HOME)
 
 
-def extra_base_kind(
-    eventtype: ColumnOrName = "eventtype",
-    startbase: ColumnOrName = "startbase",
-    reachedbase: ColumnOrName = "reachedbase",
-) -> Column:
-    """``single``, ``double`` or null: which extra-base rule a movement meets."""
-    return (
-        F.when(extra_base_on_single(eventtype, startbase, reachedbase), F.lit("single"))
-        .when(extra_base_on_double(eventtype, startbase, reachedbase), F.lit("double"))
-    )
-
-
 def aggressive_advance(
     first_to_third: ColumnOrName = "is_firsttothird",
     second_to_home: ColumnOrName = "is_secondtohome",

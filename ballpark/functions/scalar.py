@@ -1,4 +1,4 @@
-"""General scalar column expressions: parsing, indicators and exact rounding."""
+"""General scalar column expressions: parsing and exact rounding."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ ColumnOrName = Column | str
 
 # ISO-8601 instant as delivered in the games feed: date, ``T`` or space, time
 # with optional fraction, then ``Z`` or a numeric offset.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 # Calendar date ``YYYY-MM-DD``.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # UUID text: 8-4-4-4-12 hexadecimal digits of either case, joined by hyphens.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def _c(col: ColumnOrName) -> Column:
@@ -37,11 +37,6 @@ def is_uuid(col: ColumnOrName) -> Column:
     return _c(col).rlike(UUID_PATTERN)
 
 
-def indicator(cond: Column) -> Column:
-    """1 when the condition holds, else 0 (a null condition gives 0)."""
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
 def floor_div(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Exact integral division ``a div b`` of non-negative ``a`` by positive ``b``.
 

@@ -78,15 +78,15 @@ def contract_checks(contract: TableContract) -> list[Check]:
 def with_violations(df: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """Attach ``_violations`` (the records of broken rules) and ``_row_bad``.
 
-    ``_row_bad`` is a plain boolean OR of the rule conditions; the load path
-    only needs it, so the violation records are built only by the reports.
+    ``_row_bad`` is a plain boolean OR of the rule conditions. Records are
+    built only for rows that break a rule; ``_violations`` is null for the others.
     """
     checks = list(checks)
     records = F.array(*[F.when(c.cond, violation(c.rule, c.column_name, c.bad_value)) for c in checks])
     bad = F.lit(False)
     for c in checks:
         bad = bad | F.coalesce(c.cond, F.lit(False))
-    return df.withColumn(VIOLATIONS, F.filter(records, lambda v: v.isNotNull())).withColumn(ROW_BAD, bad)
+    return df.withColumn(ROW_BAD, bad).withColumn(VIOLATIONS, F.when(F.col(ROW_BAD), F.filter(records, lambda v: v.isNotNull())))
 
 
 def flag_rejected_games(df: DataFrame, game_unit: list[str]) -> DataFrame:
@@ -107,14 +107,6 @@ def accepted_rows(candidates: DataFrame, contract: TableContract, keep: tuple[st
     )
 
 
-def isolate_bad_games(candidates: DataFrame, contract: TableContract, table_name: str | None = None,
-                      ) -> tuple[DataFrame, DataFrame]:
-    """Split candidates into the table's rows and ``(table_name, gamepk, reasons)``
-    of the games set aside; a failing game is dropped from this table only."""
-    name = table_name or contract.name
-    return accepted_rows(candidates, contract), reasons_by_game(candidates, name)
-
-
 def _exploded(candidates: DataFrame, table_name: str, extra: tuple[str, ...] = ()) -> DataFrame:
     # The boolean flag is cheap; the violation records are built only for the
     # rows that break a rule.

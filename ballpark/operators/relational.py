@@ -8,26 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lowercase_columns(df: DataFrame) -> DataFrame:
-    """Lower-case every column name."""
-    return df.toDF(*[c.lower() for c in df.columns])
-
-
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Grouped row count; partial aggregation runs before the shuffle."""
-    return df.groupBy(*keys).agg(F.count("*").alias(name))
-
-
-def having(df: DataFrame, cond: Column) -> DataFrame:
-    """Filter applied after an aggregation."""
-    return df.filter(cond)
-
-
-def sort_by(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Full sort without a limit."""
-    return df.orderBy(*order)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows in ``order``; planned as a take-ordered top-k.
 
@@ -45,16 +25,6 @@ def top_k_nulls_first(df: DataFrame, desc_cols: Sequence[str], k: int, tiebreak:
     return top_k(df, [desc_nulls_first(c) for c in desc_cols] + [F.col(c) for c in tiebreak], k)
 
 
-def dedup_keep_last(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order``.
-
-    A grouped ``max`` over ``struct(order, …)``: partial aggregation keeps one
-    candidate per key and task before the shuffle, so a hot key never piles up.
-    """
-    rest = [c for c in df.columns if c not in keys and c != order]
-    return df.groupBy(*keys).agg(F.max(F.struct(order, *rest)).alias("_last")).select(*keys, "_last.*")
-
-
 def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping duplicates."""
     out = frames[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.functions import bases as B
@@ -87,22 +87,18 @@ def build_runner_play(runner_feed: DataFrame, manifest: DataFrame) -> DataFrame:
     return Q.accepted_rows(runner_candidates(runner_feed, manifest), RUNNER_PLAY)
 
 
-def join_plays_to_games(runner_play: DataFrame, game: DataFrame) -> DataFrame:
-    """Runner rows with their game's columns (inner join on ``gamepk``)."""
-    return runner_play.join(game, "gamepk", "inner")
-
-
-def runner_counters(runner_play: DataFrame, keys: tuple[str, ...] = ("runnerid", "runnerfullname")) -> DataFrame:
-    """Per runner: plays, aggressive advances, steals, caught stealing, extra bases.
+def runner_counters(runner_play: DataFrame, *more: Column) -> DataFrame:
+    """Per runner: plays, aggressive advances, steals, caught stealing, extra bases, and ``more`` aggregates.
 
     One pass with conditional counts; a null condition counts 0, so a steal
     reason with a null out flag is neither a steal nor caught.
     """
-    return runner_play.groupBy(*keys).agg(
+    return runner_play.groupBy("runnerid", "runnerfullname").agg(
         F.count("*").alias("total_plays"),
         F.count_if(B.aggressive_advance()).alias("aggressive_runs"),
         F.count_if(B.successful_steal()).alias("successful_stolen_bases"),
         F.count_if(B.caught_stealing()).alias("caught_stealing"),
         F.count_if(B.extra_base_on_single()).alias("extra_bases_on_singles"),
         F.count_if(B.extra_base_on_double()).alias("extra_bases_on_doubles"),
+        *more,
     )

@@ -22,12 +22,12 @@ RUNNER = ["runnerid", "runnerfullname"]
 def runner_season_profile(runner_play: DataFrame) -> DataFrame:
     """Every counter of :func:`runner_counters` plus games, runs scored and
     scoring-position starts, per runner as stored."""
-    extra = runner_play.groupBy(*RUNNER).agg(
+    return runner_counters(
+        runner_play,
         F.countDistinct("gamepk").alias("games"),
         F.count_if((F.col("reachedbase") == B.HOME) & ~B.out_or_false("is_out")).alias("runs_scored"),
         F.count_if(F.col("is_risp")).alias("risp_starts"),
-    )
-    return runner_counters(runner_play).join(extra, RUNNER).select(
+    ).select(
         *RUNNER, "games", "total_plays", "aggressive_runs", "successful_stolen_bases", "caught_stealing",
         "extra_bases_on_singles", "extra_bases_on_doubles", "runs_scored", "risp_starts",
     )

@@ -190,10 +190,6 @@ def team_season_summary(spark: SparkSession, folder: str) -> DataFrame:
     return teams.team_season_summary(b.game, b.linescore)
 
 
-def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.team_elo_ratings(spark, _build(spark, folder).game)
-
-
 def team_pythagorean_record(spark: SparkSession, folder: str) -> DataFrame:
     return teams.team_pythagorean_record(_build(spark, folder).game)
 

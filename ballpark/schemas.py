@@ -205,4 +205,3 @@ RUNNER_PLAY = TableContract(
 TABLES = {c.name: c for c in (GAME, LINESCORE, RUNNER_PLAY)}
 
 # Quarantine reason labels, in the order they are reported.
-REASONS = ("bad_uuid", "not_null", "primary_key", "team_count", "too_long")

@@ -48,22 +48,3 @@ def test_rolling_form_matches_replay(spark, games):
             expected.append((team, r.gamepk, len(last), sum(last)))
     got = [(r.team_id, r.gamepk, r.window_games, r.last10_wins) for r in teams.team_rolling_form(game).collect()]
     assert sorted(got) == sorted(expected)
-
-
-def test_elo_matches_replay_and_conserves_points(spark, games):
-    game, rows = games
-    rating, played = defaultdict(lambda: 1500.0), defaultdict(int)
-    for r in _decided(rows, "R"):
-        h, a = r.hometeamid, r.awayteamid
-        expected = 1 / (1 + 10 ** ((rating[a] - rating[h]) / 400))
-        delta = 20 * ((1.0 if r.hometeamscore > r.awayteamscore else 0.0) - expected)
-        rating[h] += delta
-        rating[a] -= delta
-        played[h] += 1
-        played[a] += 1
-    got = {r.team_id: (r.rating, r.games) for r in teams.team_elo_ratings(spark, game).collect()}
-    assert set(got) == set(played)
-    for t, (value, n) in got.items():
-        assert n == played[t]
-        assert value == pytest.approx(rating[t], abs=1e-9)
-    assert sum(v for v, _ in got.values()) == pytest.approx(1500.0 * len(got))

@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ballpark.functions.bases import extra_base_on_double, extra_base_on_single
+from ballpark.operators.runners import runner_counters
 from ballpark.functions.scalar import rounded_ratio
 from ballpark.plans import checks, season, teams
 from ballpark.plans.tables import build_season
@@ -40,9 +42,7 @@ def test_runner_movement_rules(spark):
         r["atbatindex"]: r
         for r in b.runner_play.withColumn(
             "xb",
-            F.when((F.col("eventtype") == "Single") & (((F.col("startbase") == "1B") & F.col("reachedbase").isin("3B", "HM"))
-                   | ((F.col("startbase") == "2B") & (F.col("reachedbase") == "HM"))), "single")
-            .when((F.col("eventtype") == "Double") & (F.col("startbase") == "1B") & (F.col("reachedbase") == "HM"), "double"),
+            F.when(extra_base_on_single(), "single").when(extra_base_on_double(), "double"),
         ).collect()
     }
     for i, (_, expected) in enumerate(MOVEMENTS):
@@ -150,11 +150,8 @@ def test_steal_patterns_and_null_out(spark):
                     reason="r_caught_stealing_2b"),
     ]
     b = build_season(make_feeds(spark, [game_line(1)], runners=runners))
-    c = b.runner_play.groupBy().agg(
-        F.count_if(F.col("movementreason").ilike("%stolen_base%") & ~F.col("is_out")).alias("sb"),
-        F.count_if(F.col("movementreason").ilike("%stolen_base%") & F.col("is_out")).alias("cs"),
-    ).first()
-    assert (c.sb, c.cs) == (3, 0)
+    c = runner_counters(b.runner_play).first()
+    assert (c.successful_stolen_bases, c.caught_stealing) == (3, 0)
 
 
 def test_stolen_base_threshold_and_game_type(spark):
