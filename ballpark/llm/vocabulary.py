@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 #: Chunks looked up most recently that a Python worker keeps at least, at about 200 bytes each; it keeps up to twice as many.
-KEPT = 250_000
+KEPT = 400_000
 #: Settings of a byte-pair model.
 OPTIONS = ["dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "fuse_unk", "byte_fallback", "ignore_merges"]
 #: Characters of a text that are split at a time.
