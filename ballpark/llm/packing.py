@@ -36,7 +36,14 @@ COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id"
 def encoder(path: str):
     """Function from text to an array of token ids, and which ids end a sentence; once per process."""
     tokenizer = load(path)
-    ids = Chunks(lambda chunk: packed(f"<{len(ids := tokenizer.encode(chunk, add_special_tokens=False).ids)}I", *ids))
+    merge = tokenizer.model.tokenize
+
+    def chunk_ids(chunk: str) -> bytes:
+        plain = chunk.isascii() and chunk.islower() and chunk.isalpha()  # nothing to normalise or split
+        found = [token.id for token in merge(chunk)] if plain else tokenizer.encode(chunk, add_special_tokens=False).ids
+        return packed(f"<{len(found)}I", *found)
+
+    ids = Chunks(chunk_ids)
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     for token, number in tokenizer.get_vocab().items():
         ends[number] = token.removesuffix("</w>").endswith((".", "!", "?"))
