@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
 from ballpark.llm.tables import small_batches
-from ballpark.llm.vocabulary import Chunks, chunks, load
+from ballpark.llm.vocabulary import Chunks, Spelling, chunks, load, plain_word
 
 #: Cost of a cut in tokens of padding: at the end of a sentence, and inside one.
 SENTENCE, INSIDE = 4.0, 16.0
@@ -36,11 +36,10 @@ COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id"
 def encoder(path: str):
     """Function from text to an array of token ids, and which ids end a sentence; once per process."""
     tokenizer = load(path)
-    merge = tokenizer.model.tokenize
+    merge, spelling = tokenizer.model.tokenize, Spelling(tokenizer)
 
     def chunk_ids(chunk: str) -> bytes:
-        plain = chunk.isascii() and chunk.islower() and chunk.isalpha()  # nothing to normalise or split
-        found = [token.id for token in merge(chunk)] if plain else tokenizer.encode(chunk, add_special_tokens=False).ids
+        found = [token.id for token in merge(chunk.translate(spelling))] if plain_word(chunk) else tokenizer.encode(chunk, add_special_tokens=False).ids
         return packed(f"<{len(found)}I", *found)
 
     ids = Chunks(chunk_ids)

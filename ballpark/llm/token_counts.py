@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.llm.tables import small_batches
-from ballpark.llm.vocabulary import Chunks, chunks, load
+from ballpark.llm.vocabulary import Chunks, Spelling, chunks, load, plain_word
 
 
 #: Room for a symbol number, and for a place in a word, in the integers of the heap.
@@ -73,6 +73,7 @@ def counter(path: str) -> Callable[[str], int]:
     suffix = spec["model"].get("end_of_word_suffix") or ""
     special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
     tokenizer = load(path)
+    spelling = Spelling(tokenizer)
 
     def count_piece(piece: str) -> int:
         symbols = [*piece[:-1], piece[-1] + suffix]
@@ -80,8 +81,8 @@ def counter(path: str) -> Callable[[str], int]:
 
     def count_chunk(chunk: str) -> int:
         """Special tokens count one each, as the library reads them; the rest is normalised and split first."""
-        if chunk.isascii() and chunk.islower() and chunk.isalpha():
-            return count_piece(chunk)
+        if plain_word(chunk):
+            return count_piece(chunk.translate(spelling))
         rest = special.split(chunk)
         pieces = (p for part in rest if part for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(part)))
         return len(rest) - 1 + sum(map(count_piece, pieces))

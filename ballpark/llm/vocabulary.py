@@ -21,6 +21,8 @@ KEPT = 400_000
 OPTIONS = ["dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "fuse_unk", "byte_fallback", "ignore_merges"]
 #: Characters of a text that are split at a time.
 STRETCH = 1 << 20
+#: Marks that follow words and are tokens apart from them.
+STOPS = ".,;:!?"
 #: White space for ``str.split`` but not for tokenizers.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -40,6 +42,23 @@ def load(path: str) -> Tokenizer:
     return tokenizer
 
 
+class Spelling(dict):
+    """How a byte-level vocabulary writes each character, for ``str.translate``."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = written = "".join(piece for piece, _ in self.pieces(chr(code)))
+        return written
+
+
+def plain_word(chunk: str) -> bool:
+    """Whether a chunk is one lower-case word that normalising and splitting leave as it is."""
+    return chunk.isalpha() and chunk.islower() and (chunk.isascii() or chunk == chunk.lower() and is_normalized("NFC", chunk))
+
+
 class Chunks(dict):
     """Value of each chunk, computed on first use. Values of parts add up to that of the whole."""
 
@@ -55,9 +74,9 @@ class Chunks(dict):
         if (value := self.older.get(chunk)) is not None:
             self[chunk] = value
             return value
-        word, last = chunk[:-1], chunk[-1:]
-        if last in (",", ".") and word.isalpha():
-            value = self[word] + self[last]
+        word = chunk.rstrip(STOPS)
+        if word is not chunk and word.lower().isalpha():  # "İ" gains a mark that joins what follows
+            value = self[word] + self[chunk[len(word):]]
         elif chunk.isalpha() and not chunk.islower() and "Σ" not in chunk and is_normalized("NFC", chunk) and (low := chunk.lower()) != chunk:
             value = self[low]
         else:
