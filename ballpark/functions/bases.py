@@ -6,6 +6,9 @@ native Spark expressions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ SCORING_POSITION = (SECOND, THIRD)
 # Runner reasons that count as a stolen-base attempt: a case-insensitive LIKE
 # pattern whose ``_`` stands for any one character.
 STEAL_REASON_PATTERN = "%stolen_base%"
+# Reasons for which a runner who is out has lost the base held.
+LOST_BASE_PATTERNS = (STEAL_REASON_PATTERN, "%caught_stealing%", "%pickoff%")
 
 # Play texts used by the extra-base rule; matched exactly.
 SINGLE, DOUBLE = "Single", "Double"
@@ -105,6 +110,11 @@ def is_steal_reason(reason: ColumnOrName) -> Column:
     return _c(reason).ilike(STEAL_REASON_PATTERN)
 
 
+def is_out_running(reason: ColumnOrName) -> Column:
+    """Runner reason names a steal, a caught stealing or a pickoff (null stays null)."""
+    return reduce(or_, (_c(reason).ilike(pattern) for pattern in LOST_BASE_PATTERNS))
+
+
 def successful_steal(reason: ColumnOrName = "movementreason", is_out: ColumnOrName = "is_out") -> Column:
     """Steal reason and not out. A null out flag or reason gives null (no steal)."""
     return is_steal_reason(reason) & ~_c(is_out)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,14 @@ RUNNER_VALUE_COLUMNS = [
 ]
 
 
-def keep_last_line(lines: DataFrame) -> DataFrame:
+def keep_last_line(lines: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Per ``(game, atBatIndex, playIndex, runnerid)`` keep the greatest ``line_no``.
 
     Written as a grouped ``max`` over ``struct(line_no, values…)`` rather than a
     ranking window: partial aggregation collapses repeated keys and identical
-    copies on the map side, so a hot key cannot pile up in one task.
+    copies on the map side, so a hot key cannot pile up in one task. Raw columns named in ``more`` are carried along.
     """
-    last = F.max(F.struct("line_no", *RUNNER_VALUE_COLUMNS)).alias("_last")
+    last = F.max(F.struct("line_no", *RUNNER_VALUE_COLUMNS, *more)).alias("_last")
     return lines.groupBy(*GAME_UNIT, *PLAY_RUNNER_KEY).agg(last).select(
         *GAME_UNIT, *PLAY_RUNNER_KEY, "_last.*"
     )
@@ -47,8 +49,8 @@ def derive_movement(df: DataFrame) -> DataFrame:
     )
 
 
-def project_runner_columns(df: DataFrame) -> DataFrame:
-    """Rename to the table's columns; ``eventtype`` comes from ``event``."""
+def project_runner_columns(df: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Rename to the table's columns; ``eventtype`` comes from ``event``. Columns in ``more`` stay as they are."""
     return df.select(
         F.col("gamePk").alias("gamepk"),
         F.col("atBatIndex").alias("atbatindex"),
@@ -67,17 +69,18 @@ def project_runner_columns(df: DataFrame) -> DataFrame:
         "is_secondtohome",
         F.col("snapshot_date").alias("_snapshot_date"),
         F.col("line_no").alias("_line_no"),
+        *more,
     )
 
 
-def runner_candidates(runner_feed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Candidate ``runner_play`` rows (after keep-last) with violations.
+def runner_candidates(runner_feed: DataFrame, manifest: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Candidate ``runner_play`` rows (after keep-last) with violations, and the raw columns in ``more``.
 
     Keep-last runs before the manifest join: its key holds the folder date, so
     the result is the same, and its partial aggregation collapses copies and
     superseded legs before any shuffle.
     """
-    kept = project_runner_columns(derive_movement(restrict_to_manifest(keep_last_line(runner_feed), manifest)))
+    kept = project_runner_columns(derive_movement(restrict_to_manifest(keep_last_line(runner_feed, more), manifest)), more)
     annotated = Q.with_violations(kept, Q.contract_checks(RUNNER_PLAY))
     return Q.flag_rejected_games(annotated, ["gamepk", "_snapshot_date"])
 

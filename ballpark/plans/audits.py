@@ -264,6 +264,38 @@ def name_variants(game: DataFrame, runner_play: DataFrame) -> DataFrame:
     )
 
 
+def name_directory(feeds: Feeds) -> DataFrame:
+    """``(kind, id, name, first_seen, last_seen)``: the latest name of every team, venue and runner id.
+
+    Names lose white space at both ends. A grouped minimum picks the latest line, then the first name in order.
+    """
+    def pairs(feed: DataFrame, *named: tuple[str, str, str]) -> DataFrame:
+        entries = [F.struct(F.lit(kind).alias("kind"), F.col(key).cast("long").alias("id"), F.col(name).alias("name")) for kind, key, name in named]
+        return feed.select("snapshot_date", "line_no", F.explode(F.array(*entries)).alias("e")).select("snapshot_date", "line_no", "e.*")
+
+    seen = pairs(feeds.games, ("team", "awayteamid", "awayteamname"), ("team", "hometeamid", "hometeamname"), ("venue", "venueid", "venuename"))
+    seen = seen.unionByName(pairs(feeds.runners, ("runner", "runnerid", "runnerfullName")))
+    seen = seen.withColumn("name", F.regexp_replace("name", r"(?U)\A\s+|\s+\z", "")).where("id is not null and name <> ''")
+    latest = F.min(F.struct(-F.unix_date("snapshot_date"), -F.col("line_no"), "name")).alias("latest")
+    return seen.groupBy("kind", "id").agg(latest, F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen")).select(
+        "kind", "id", "latest.name", "first_seen", "last_seen")
+
+
+def game_history(game_feed: DataFrame) -> DataFrame:
+    """One row per version of a game, with the folder dates between which it held (``valid_to`` is null for the latest).
+
+    A version begins where the date, state or score differs from the folder before. The windows hold the folders of one game.
+    """
+    told = ["officialDate", "codedGameState", "detailedState", "awayteamscore", "hometeamscore"]
+    folders = game_feed.groupBy("gamePk", "snapshot_date").agg(F.max(F.struct("line_no", *told)).alias("last")).select(
+        "gamePk", "snapshot_date", F.struct(*[f"last.{c}" for c in told]).alias("told"))
+    by_date = Window.partitionBy("gamePk").orderBy("snapshot_date")
+    begins = ~F.col("told").eqNullSafe(F.lag("told").over(by_date))
+    return folders.withColumn("begins", begins).where("begins").select(
+        F.col("gamePk").alias("gamepk"), F.row_number().over(by_date).alias("version"), F.col("snapshot_date").alias("valid_from"),
+        F.lead("snapshot_date").over(by_date).alias("valid_to"), *[F.col(f"told.{c}").alias(c.lower()) for c in told])
+
+
 def playid_consistency(runner_play: DataFrame) -> DataFrame:
     """``(issue, gamepk, atbatindex, playindex, ids)``: plays with several ids and
     ids shared by several plays (ids compared ignoring case)."""
@@ -437,3 +469,25 @@ SELECT regexp_replace(lower(eventtype), '[\\s_]', '', 'g') AS folded, list_sort(
     count(*) AS rows
 FROM runner_play WHERE eventtype IS NOT NULL GROUP BY 1 HAVING count(DISTINCT eventtype) >= 2
 """)
+
+NAME_DIRECTORY_SQL = """WITH pairs AS (
+  SELECT 'team' AS kind, awayteamid::BIGINT AS id, awayteamname AS name, snapshot_date, line_no FROM game_feed
+  UNION ALL SELECT 'team', hometeamid, hometeamname, snapshot_date, line_no FROM game_feed
+  UNION ALL SELECT 'venue', venueid, venuename, snapshot_date, line_no FROM game_feed
+  UNION ALL SELECT 'runner', runnerid, runnerfullName, snapshot_date, line_no FROM runner_feed),
+clean AS (SELECT * REPLACE (regexp_replace(name, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS name) FROM pairs WHERE id IS NOT NULL),
+named AS (SELECT * FROM clean WHERE name <> '')
+SELECT kind, id, name, first_seen, last_seen FROM (
+  SELECT *, min(snapshot_date) OVER (PARTITION BY kind, id) AS first_seen, max(snapshot_date) OVER (PARTITION BY kind, id) AS last_seen,
+    row_number() OVER (PARTITION BY kind, id ORDER BY snapshot_date DESC, line_no DESC, name) AS n FROM named) WHERE n = 1"""
+
+GAME_HISTORY_SQL = """WITH days AS (
+  SELECT * FROM game_feed QUALIFY row_number() OVER (PARTITION BY gamePk, snapshot_date ORDER BY line_no DESC) = 1),
+steps AS (SELECT d.*, NOT EXISTS (
+    SELECT 1 FROM days p WHERE p.gamePk = d.gamePk AND p.snapshot_date = (SELECT max(snapshot_date) FROM days q WHERE q.gamePk = d.gamePk AND q.snapshot_date < d.snapshot_date)
+      AND p.officialDate IS NOT DISTINCT FROM d.officialDate AND p.codedGameState IS NOT DISTINCT FROM d.codedGameState
+      AND p.detailedState IS NOT DISTINCT FROM d.detailedState AND p.awayteamscore IS NOT DISTINCT FROM d.awayteamscore
+      AND p.hometeamscore IS NOT DISTINCT FROM d.hometeamscore) AS fresh FROM days d)
+SELECT gamePk AS gamepk, (row_number() OVER w)::INT AS version, snapshot_date AS valid_from, lead(snapshot_date) OVER w AS valid_to,
+  officialDate AS officialdate, codedGameState AS codedgamestate, detailedState AS detailedstate, awayteamscore, hometeamscore
+FROM steps WHERE fresh WINDOW w AS (PARTITION BY gamePk ORDER BY snapshot_date)"""

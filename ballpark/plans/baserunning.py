@@ -33,6 +33,19 @@ def runner_season_profile(runner_play: DataFrame) -> DataFrame:
     )
 
 
+def runner_steal_value(runner_play: DataFrame) -> DataFrame:
+    """Per runner with a steal, a caught stealing or a pickoff: bases stolen, times out, bases lost by that, and the balance."""
+    lost = F.col("is_out") & B.is_out_running("movementreason")
+    held = F.coalesce(*[F.when(F.col("startbase") == base, n) for n, base in enumerate((B.FIRST, B.SECOND, B.THIRD), 1)], F.lit(0))
+    return (
+        runner_play.groupBy(*RUNNER)
+        .agg(F.count_if(B.successful_steal()).alias("stolen_bases"), F.count_if(lost).alias("times_out"),
+             F.coalesce(F.sum(F.when(lost, held)), F.lit(0)).alias("bases_lost"))
+        .where("stolen_bases + times_out > 0")
+        .withColumn("net_bases", F.col("stolen_bases") - F.col("bases_lost"))
+    )
+
+
 def runner_advancement_matrix(runner_play: DataFrame) -> DataFrame:
     """``(eventtype, startbase, reachedbase, is_out, movements)``."""
     return runner_play.groupBy("eventtype", "startbase", "reachedbase", "is_out").agg(
@@ -239,3 +252,12 @@ SELECT *, single_chances + double_chances AS chances, single_taken + double_take
     (single_taken + double_taken) / (single_chances + double_chances) AS rate
 FROM c
 """)
+
+RUNNER_STEAL_VALUE_SQL = with_tables("""
+SELECT runnerid, runnerfullname, count(*) FILTER (NOT is_out) AS stolen_bases, count(*) FILTER (is_out) AS times_out,
+  coalesce(sum(CASE startbase WHEN '1B' THEN 1 WHEN '2B' THEN 2 WHEN '3B' THEN 3 ELSE 0 END) FILTER (is_out), 0) AS bases_lost,
+  stolen_bases - bases_lost AS net_bases
+FROM runner_play
+WHERE (NOT is_out AND movementreason ILIKE '%stolen_base%')
+   OR (is_out AND (movementreason ILIKE '%stolen_base%' OR movementreason ILIKE '%caught_stealing%' OR movementreason ILIKE '%pickoff%'))
+GROUP BY runnerid, runnerfullname""")

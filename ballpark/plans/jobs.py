@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ballpark.operators.games import game_winners as _game_winners
 from ballpark.operators.innings import winner_max_deficit as _winner_max_deficit
 from ballpark.operators.runners import runner_counters as _runner_counters
-from ballpark.plans import audits, baserunning, checks, load, models, season, teams
+from ballpark.plans import appearances, audits, baserunning, checks, load, models, season, teams
 from ballpark.plans.tables import SeasonBuild, season_from_folder
+from ballpark.schemas import PLATE_FEED
 from ballpark.session import scratch_path
 from ballpark.sources.feeds import read_feeds
 from ballpark.streaming.folders import incremental_load as _incremental_load
@@ -209,6 +210,10 @@ def runner_season_profile(spark: SparkSession, folder: str) -> DataFrame:
     return baserunning.runner_season_profile(_build(spark, folder).runner_play)
 
 
+def runner_steal_value(spark: SparkSession, folder: str) -> DataFrame:
+    return baserunning.runner_steal_value(_build(spark, folder).runner_play)
+
+
 def runner_advancement_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return baserunning.runner_advancement_matrix(_build(spark, folder).runner_play)
 
@@ -306,6 +311,41 @@ def event_text_variants(spark: SparkSession, folder: str) -> DataFrame:
     return audits.event_text_variants(_build(spark, folder).runner_play)
 
 
+def name_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.name_directory(_build(spark, folder).feeds)
+
+
+def game_history(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.game_history(_build(spark, folder).feeds.games)
+
+
+# Plate appearances ------------------------------------------------------------
+# These also read the table ``plate_feed`` of the folder.
+
+def _appearances(spark: SparkSession, folder: str, build: SeasonBuild) -> DataFrame:
+    return appearances.plate_appearances(spark.read.schema(PLATE_FEED).parquet(f"{folder.rstrip('/')}/plate_feed.parquet"), build.manifest)
+
+
+def batter_season_lines(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return appearances.batter_season_lines(_appearances(spark, folder, b), b.runner_play_with("rbi"))
+
+
+def pitcher_season_lines(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return appearances.pitcher_season_lines(_appearances(spark, folder, b), b.runner_play_with("earned", "responsiblepitcherid"))
+
+
+def run_expectancy_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return appearances.run_expectancy_matrix(_appearances(spark, folder, b), b.runner_play)
+
+
+def half_inning_endings(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return appearances.half_inning_endings(b.game, b.linescore, _appearances(spark, folder, b))
+
+
 # Loads ------------------------------------------------------------------------
 # Loads write under a new folder below the session's shared checkpoint root.
 

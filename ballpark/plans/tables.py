@@ -54,6 +54,10 @@ class SeasonBuild:
     def runner_play(self) -> DataFrame:
         return Q.accepted_rows(self.runner_candidates, RUNNER_PLAY)
 
+    def runner_play_with(self, *columns: str) -> DataFrame:
+        """``runner_play`` with further columns of the feed line that each row came from."""
+        return Q.accepted_rows(runner_candidates(self.feeds.runners, self.manifest, columns), RUNNER_PLAY, keep=columns)
+
     def candidates(self) -> dict[str, DataFrame]:
         return {
             "game": self.game_candidates,

@@ -85,6 +85,20 @@ GAME_FEED = _with_snapshot(GAME_CSV_COLUMNS)
 LINESCORE_FEED = _with_snapshot(LINESCORE_CSV_COLUMNS)
 RUNNER_FEED = _with_snapshot(RUNNER_CSV_COLUMNS)
 
+PLATE_FEED = T.StructType([
+    T.StructField("gamePk", T.LongType()),
+    T.StructField("atBatIndex", T.IntegerType()),
+    T.StructField("inning", T.IntegerType()),
+    T.StructField("half", T.IntegerType()),
+    T.StructField("batterid", T.LongType()),
+    T.StructField("pitcherid", T.LongType()),
+    T.StructField("onBase", T.ArrayType(T.StringType())),
+    T.StructField("outsBefore", T.IntegerType()),
+    T.StructField("outsAfter", T.IntegerType()),
+    T.StructField("result", T.StringType()),
+    *SNAPSHOT_COLUMNS,
+])
+
 # Feed name -> (table name used for parquet feeds, CSV file stem, schema).
 FEEDS = {
     "games": ("game_feed", "games", GAME_FEED),

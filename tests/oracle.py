@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-FEED_TABLES = ("game_feed", "linescore_feed", "runner_feed", "orders", "lineitem", "nation", "supplier")
+FEED_TABLES = ("game_feed", "linescore_feed", "runner_feed", "plate_feed", "orders", "lineitem", "nation", "supplier")
 
 
 def data_dir(name: str) -> str:
