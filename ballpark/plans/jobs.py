@@ -16,6 +16,7 @@ from ballpark.plans import appearances, audits, baserunning, checks, load, model
 from ballpark.plans.tables import SeasonBuild, season_from_folder
 from ballpark.schemas import PLATE_FEED
 from ballpark.session import scratch_path
+from ballpark.sources.deliveries import file_report
 from ballpark.sources.feeds import read_feeds
 from ballpark.streaming.folders import incremental_load as _incremental_load
 
@@ -319,6 +320,11 @@ def game_history(spark: SparkSession, folder: str) -> DataFrame:
     return audits.game_history(_build(spark, folder).feeds.games)
 
 
+def csv_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each file in the table ``feed_file`` of the folder brought."""
+    return file_report(spark.read.parquet(f"{folder.rstrip('/')}/feed_file.parquet"))
+
+
 # Plate appearances ------------------------------------------------------------
 # These also read the table ``plate_feed`` of the folder.
 
