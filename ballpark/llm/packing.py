@@ -1,7 +1,7 @@
 """Packing documents into training sequences of fixed length.
 
 Documents are laid end to end in their order and cut into windows. A cut may fall at the end of a document, at
-the end of a sentence for a small penalty, or inside an overlong sentence for a larger one. Dynamic programming
+the end of a sentence for a small penalty, or inside a sentence longer than a window for a larger one. Dynamic programming
 finds the cuts with the least padding plus penalties. The best start of a window is the least of
 a sliding range, which a monotone queue keeps at hand, so each possible cut costs constant time.
 """
@@ -25,8 +25,8 @@ from ballpark.llm.vocabulary import Chunks, Spelling, chunks, load, plain_word
 
 #: Cost of a cut in tokens of padding: at the end of a sentence, and inside one.
 SENTENCE, INSIDE = 4.0, 16.0
-#: Least distance of cuts that are considered, and the longest stretch without one.
-NEAR, FAR = 32, 64
+#: Distance of the cuts that are considered inside a sentence longer than a window.
+INSIDE_STEP = 64
 #: Windows planned at a time.
 BLOCK = 64
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -49,18 +49,16 @@ def encoder(path: str):
     return lambda text: b"".join(b"".join(map(ids.__getitem__, part)) for part in chunks(text)), ends
 
 
-def possible_cuts(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in a document where a window may end, and what a cut there costs; the last is its end."""
-    if len(ids) <= NEAR:
-        return np.array([len(ids)]), np.zeros(1)
+def possible_cuts(ids: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in a document where a window of ``size`` may end, and what a cut there costs; the last is its end."""
     cuts = np.flatnonzero(ends[ids]) + 1
-    cuts = cuts[np.diff(cuts // NEAR, prepend=-1) > 0]
     cuts = np.append(cuts[cuts < len(ids)], len(ids))
     costs = np.full(len(cuts), SENTENCE)
     costs[-1] = 0
     gaps = np.diff(cuts, prepend=0)
-    if gaps.max() > FAR:
-        more = np.concatenate([np.arange(cut - gap + FAR, cut, FAR) for cut, gap in zip(cuts, gaps, strict=True) if gap > FAR])
+    if gaps.max() > size:
+        step = min(INSIDE_STEP, size)
+        more = np.concatenate([np.arange(cut - gap + step, cut, step) for cut, gap in zip(cuts, gaps, strict=True) if gap > size])
         order = np.argsort(both := np.append(cuts, more), kind="stable")
         return both[order], np.append(costs, np.full(len(more), INSIDE))[order]
     return cuts, costs
@@ -89,17 +87,6 @@ def best_cuts(start: int, cuts: list[int], costs: list[float], size: int) -> lis
     return chosen[::-1]
 
 
-def last_cuts(start: int, end: int, size: int) -> list[int]:
-    """Cuts of what is left at the end: sequences as long as a power of two need no padding."""
-    left = end - start
-    if not left:
-        return []
-    if size - left <= SENTENCE * left.bit_count():
-        return [end]
-    powers = [1 << n for n in reversed(range(left.bit_length())) if left >> n & 1]
-    return (start + np.cumsum(powers)).tolist()
-
-
 def pack(docs: Iterable[tuple[int, np.ndarray]], ends: np.ndarray, size: int) -> Iterator[tuple]:
     """Pieces ``(doc_id, start, ids, doc_tokens, sequence, offset)`` of documents ``(doc_id, ids)``, in order."""
     held: deque[tuple[int, int, np.ndarray]] = deque()
@@ -121,7 +108,7 @@ def pack(docs: Iterable[tuple[int, np.ndarray]], ends: np.ndarray, size: int) ->
             sequence += 1
 
     for doc_id, ids in docs:
-        places, prices = possible_cuts(ids, ends)
+        places, prices = possible_cuts(ids, ends, size)
         held.append((doc_id, end, ids))
         cuts += (places + end).tolist()
         costs += prices.tolist()
@@ -132,7 +119,8 @@ def pack(docs: Iterable[tuple[int, np.ndarray]], ends: np.ndarray, size: int) ->
             cuts, costs = cuts[done:], costs[done:]
     if cuts:
         yield from cut(best_cuts(start, cuts, costs, size))
-        yield from cut(last_cuts(start, end, size))
+        if start < end:
+            yield from cut([end])
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = 4096, end_id: int = 2) -> DataFrame:
