@@ -1,7 +1,7 @@
 """The corpus operators over the tables of a folder, with production settings.
 
 Each function takes ``(spark, folder)`` and returns a DataFrame. ``folder`` holds the Parquet tables ``documents``
-(doc_id, text, source), ``labels`` (doc_id, quality) and ``pages`` (page_id, url). Vocabularies are read from the
+(doc_id, text, source), ``labels`` (doc_id, quality), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding). Vocabularies are read from the
 folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -12,16 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballpark.llm import exact_dedup, fingerprints, licenses, mixing, near_dedup, packing, quality, secret_scan, token_counts, url_filter
+from ballpark.llm import exact_dedup, fingerprints, licenses, mixing, near_dedup, packing, piece_codec, quality, secret_scan, token_alignment, token_counts, url_filter, whitening
 from ballpark.llm.tables import read_table
 
 #: Which hosts and paths are allowed or blocked; the longest rule that fits decides.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
-def vocabulary() -> str:
-    """Path of the word-based vocabulary that sizes and sequences are measured with."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """Path of a vocabulary; by default the word-based one that sizes and sequences are measured with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(doc_id: Column) -> Column:
@@ -79,3 +79,19 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow each page, by rule or else by a learned score."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary overlap with those of a SentencePiece vocabulary in every document."""
+    docs = read_table(spark, folder, "documents")
+    return token_alignment.alignment_report(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with a SentencePiece vocabulary and decoded again, as counts and digests."""
+    return piece_codec.encoding_report(piece_codec.encode_texts(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on the 32 directions in which they vary most, scaled to variance one."""
+    return whitening.whitening_report(read_table(spark, folder, "embeddings"))
