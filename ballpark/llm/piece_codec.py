@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +35,8 @@ CUT = re.compile(rf"[^{BLANK}](?!\r)[{BLANK}]")
 
 #: Characters that are cut into stretches at a time.
 WINDOW = 1 << 20
+#: Characters of a short stretch.
+SHORT = 50
 
 
 def stretches(text: str) -> Iterator[list[str]]:
@@ -87,6 +89,22 @@ def merge_by_agenda(symbols: list[str], ranks: dict[str, int]) -> Iterator[str]:
     return filter(None, symbols)
 
 
+def merge_word(symbols: list[str], ranks: dict[str, int]) -> list[str]:
+    """The same for a short list, where a plain list of the ranks of all pairs is the faster agenda."""
+    rank, never = ranks.get, len(ranks)
+    agenda = [rank(left + right, never) for left, right in pairwise(symbols)]
+    while agenda and (best := min(agenda)) < never:
+        at = agenda.index(best)
+        merged = symbols[at] + symbols.pop(at + 1)
+        symbols[at] = merged
+        del agenda[at]
+        if at:
+            agenda[at - 1] = rank(symbols[at - 1] + merged, never)
+        if at < len(agenda):
+            agenda[at] = rank(merged + symbols[at + 1], never)
+    return symbols
+
+
 class PieceCodec:
     """Encodes and decodes with the vocabulary in ``path``.
 
@@ -94,7 +112,7 @@ class PieceCodec:
     searched for first, with unused pieces, or with pieces that run on into white space.
     """
 
-    def __init__(self, path: str, kept: int = 300_000):
+    def __init__(self, path: str, kept: int = 450_000):
         self.library = library = SentencePieceProcessor(model_file=path)
         numbers = range(library.get_piece_size())
         self.bytes = [n for n in numbers if library.is_byte(n)]
@@ -109,8 +127,12 @@ class PieceCodec:
 
     def merge(self, stretch: str) -> tuple[int, ...]:
         """Ids of a stretch of normalised text."""
-        ids = ((self.ids[s],) if s in self.ids else [self.bytes[b] for b in s.encode()] for s in merge_by_agenda(list(stretch), self.ranks))
-        return tuple(chain.from_iterable(ids))
+        merge = merge_word if len(stretch) <= SHORT else merge_by_agenda
+        merged = list(merge(list(stretch), self.ranks))
+        try:
+            return tuple([self.ids[s] for s in merged])
+        except KeyError:
+            return tuple(chain.from_iterable([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()] for s in merged))
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without begin or end."""

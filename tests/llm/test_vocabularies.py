@@ -49,9 +49,10 @@ def test_ids_are_those_of_the_library(docs, texts):
 
 def test_merging_takes_the_best_pair_first_and_the_leftmost_of_equals():
     ranks = {"bc": 0, "ab": 1, "aa": 2, "aaa": 3}
-    assert list(piece_codec.merge_by_agenda(list("abc"), ranks)) == ["a", "bc"]
-    assert list(piece_codec.merge_by_agenda(list("aaaaa"), ranks)) == ["aa", "aaa"]
-    assert list(piece_codec.merge_by_agenda([], ranks)) == []
+    for merge in (piece_codec.merge_by_agenda, piece_codec.merge_word):
+        assert list(merge(list("abc"), ranks)) == ["a", "bc"]
+        assert list(merge(list("aaaaa"), ranks)) == ["aa", "aaa"]
+        assert list(merge([], ranks)) == []
 
 
 def plain_alignment(text, tokenizer, library, names):
