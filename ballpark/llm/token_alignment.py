@@ -222,8 +222,8 @@ def alignment_report(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     ``n_best`` says how many of its links have the highest count that their first id has with any other, ties included.
     ``groups_sha256`` is the digest of the groups, empty without tokens. Other cases are as in :func:`align_tokens`.
 
-    Counts are combined before the shuffle. The table of counts is written first, so that the planner knows its size: it
-    broadcasts a small one, and joins a large one by its pairs, splitting those that are very common.
+    Counts are combined before the shuffle. They are joined to the links by sorting both, since different pairs grow with
+    the corpus; a pair that very many documents hold is split over several tasks.
     """
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     aligned = align_tokens(docs, byte_level, pieces)
@@ -233,7 +233,7 @@ def alignment_report(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     highest = pairs.groupBy(first).agg(F.max("docs").alias("highest"))
     rated = pairs.select("*", first).join(highest, "first").select("pair", "docs", (F.col("docs") == F.col("highest")).alias("best"))
     links = rows.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), "link.times")
-    sums = links.join(written(rated, "rated_links"), "pair").groupBy("row").agg(
+    sums = links.join(written(rated, "rated_links").hint("merge"), "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("docs") * F.col("times")).alias("count_sum"))
     found = rows.drop("pairs", "times").join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")
