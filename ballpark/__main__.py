@@ -1,8 +1,10 @@
 """Command line: load a season, run one job, or list the jobs.
 
-    python -m ballpark load  --feeds FOLDER --target FOLDER [--csv] [--fail]
-    python -m ballpark query NAME --feeds FOLDER [--limit N]
+    python -m ballpark load  --feeds FOLDER --target FOLDER [--csv] [--fail] [--scratch FOLDER]
+    python -m ballpark query NAME --feeds FOLDER [--limit N] [--scratch FOLDER]
     python -m ballpark list
+
+Intermediate tables go to the folder in ``spark.checkpoint.dir``, which all executors must share; ``--scratch`` sets it.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import inspect
 from ballpark.plans import jobs, load
 from ballpark.session import build_session
 from ballpark.sources.feeds import read_feeds
-from ballpark.sources.snapshots import read_snapshot_tree
+from ballpark.sources.tables import table_path
 
 
 def job_names() -> list[str]:
@@ -35,16 +37,22 @@ def main(argv: list[str] | None = None) -> None:
     p_query.add_argument("name", choices=job_names())
     p_query.add_argument("--feeds", required=True)
     p_query.add_argument("--limit", type=int, default=50)
+    for command in (p_load, p_query):
+        command.add_argument("--scratch", help="shared folder for intermediate tables, if spark.checkpoint.dir is not set")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(job_names()))
         return
-    spark = build_session()
+    spark = build_session(conf={"spark.checkpoint.dir": args.scratch} if args.scratch else None)
     if args.command == "load":
-        feeds = read_snapshot_tree(spark, args.feeds) if args.csv else read_feeds(spark, args.feeds)
-        load.load_season(spark, feeds, args.target, "fail" if args.fail else "quarantine").show(truncate=False)
+        on_violation = "fail" if args.fail else "quarantine"
+        if args.csv:
+            load.load_deliveries(spark, args.feeds, args.target, on_violation).show(truncate=False)
+            spark.read.parquet(table_path(args.target, load.SKIPPED)).show(truncate=False)
+        else:
+            load.load_season(spark, read_feeds(spark, args.feeds), args.target, on_violation).show(truncate=False)
     else:
         getattr(jobs, args.name)(spark, args.feeds).show(args.limit, truncate=False)
 

@@ -20,6 +20,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,12 +120,17 @@ def _exploded(candidates: DataFrame, table_name: str, extra: tuple[str, ...] = (
     )
 
 
-def null_report(candidates: DataFrame, table_name: str) -> DataFrame:
-    """``(table_name, gamepk, column_name, null_rows)`` for required nulls."""
+def null_report(candidates: DataFrame, contract: TableContract) -> DataFrame:
+    """``(table_name, gamepk, column_name, null_rows)`` for required nulls.
+
+    Looks at the required columns themselves, so that no other check is evaluated.
+    """
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in contract.required]), lambda c: c.isNotNull())
+    any_missing = reduce(or_, [F.col(c).isNull() for c in contract.required])
     return (
-        _exploded(candidates, table_name)
-        .filter(F.col("v.rule") == "not_null")
-        .groupBy("table_name", "gamepk", F.col("v.column_name").alias("column_name"))
+        candidates.where(any_missing)
+        .select(F.lit(contract.name).alias("table_name"), F.col("gamepk").cast("long").alias("gamepk"), F.explode(missing).alias("column_name"))
+        .groupBy("table_name", "gamepk", "column_name")
         .agg(F.count("*").alias("null_rows"))
     )
 

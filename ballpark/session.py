@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a session built by this library (command line, tests). A
 # session handed in by a caller keeps its own settings except the time zone.
@@ -17,6 +20,9 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Folders written since the innermost block of short-lived tables began.
+_made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
+
 
 def build_session(master: str | None = None, app_name: str = "ballpark", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library defaults."""
@@ -50,18 +56,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def cut_lineage(df):
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+def cut_lineage(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back.
 
-    Used where a plan reads the same intermediate result on several branches:
-    the branches then read the written files instead of recomputing the
-    input, and a lost executor does not send recovery back to the raw feeds.
+    Used where several branches of a plan read the same intermediate result. Each branch then reads only the columns it
+    needs, the planner knows the size, and a lost executor costs a re-read instead of a recomputation.
+    The table stays until the :func:`short_lived_tables` block around it ends, if there is one.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, purpose)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that :func:`cut_lineage` writes inside the block when it ends. Results must be stored by then."""
+    token = _made.set([])
+    try:
+        yield
+    finally:
+        made = _made.get()
+        _made.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -1,9 +1,13 @@
 """Loading whole CSV files, good and bad. The files and their faults are made up for the test."""
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
+from ballpark.__main__ import main
 from ballpark.plans.load import load_csv_season
+from ballpark.session import cut_lineage, short_lived_tables
 from ballpark.sources.deliveries import parse
 
 HEADER = ("venuename,gamePk,gameDate,officialDate,sportId,gameType,codedGameState,detailedState,awayteamid,awayteamname,"
@@ -14,6 +18,8 @@ GOOD = f'{HEADER}\r\n"Old ""Oak""\nPark, North",5.0,2025-05-01T19:05:00Z,2025-05
 def test_status_of_files():
     cases = {"": "bad", "\n": "bad", "gamePk,half\n": "empty", "gamepk\n1\n": "bad", "gamePk\n1,2\n": "bad", 'gamePk,half\n1,"2\n': "bad", "gamePk,half\n1\n": "loaded", GOOD: "loaded"}
     assert {body: parse("games", body)[0] for body in cases} == cases
+    assert parse("games", 'gamePk,gameDate\r\n1,a\rb\r\n2,"c\r""d"\r\n')[2][0][:2] == ["1", "a\rb"]  # a lone return stays in its field
+    assert parse("games", 'gamePk,gameDate\n1,5" high\n')[0] == "loaded"  # a quote inside a field without quotes is text
     assert parse("linescores", "half,gamePk\n1,7\n2")[2] == [["7", None, "1", *[None] * 5], [None, None, "2", *[None] * 5]]
 
 
@@ -28,3 +34,32 @@ def test_load_leaves_out_bad_files(spark, tmp_path):
     assert [(str(r.snapshot_date), r.reason) for r in skipped] == [("2025-05-02", "a record has more fields than the header")]
     with pytest.raises(AnalysisException):
         load_csv_season(spark, str(tmp_path / "none"), str(tmp_path / "out"))
+
+
+def test_command_line_load_lists_bad_files(spark, tmp_path, capfd):
+    folder = tmp_path / "in" / "2025-05-01" / "sport_1"
+    folder.mkdir(parents=True)
+    (folder / "games.csv").write_bytes(GOOD.encode())
+    (folder / "linescores.csv").write_text("inning\n1\n")
+    main(["load", "--csv", "--feeds", str(tmp_path / "in"), "--target", str(tmp_path / "out")])
+    shown = capfd.readouterr().out
+    assert "no column gamePk" in shown and "|game       |1    |1   |0             |" in shown
+
+
+def test_load_without_games_empties_earlier_tables(spark, tmp_path):
+    folder = tmp_path / "in" / "2025-05-01"
+    folder.mkdir(parents=True)
+    (folder / "games.csv").write_bytes(GOOD.encode())
+    assert load_csv_season(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 1
+    (folder / "games.csv").write_text("gamePk\n")
+    assert load_csv_season(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "out" / "game")).count() == 0
+
+
+def test_intermediate_tables_are_removed_after_a_load(spark, tmp_path):
+    kept = cut_lineage(spark.range(3))
+    with short_lived_tables(spark):
+        gone = cut_lineage(spark.range(3))
+        path, = {os.path.dirname(p) for p in gone.inputFiles()}
+        assert os.path.exists(path.removeprefix("file://"))
+    assert not os.path.exists(path.removeprefix("file://")) and kept.count() == 3
