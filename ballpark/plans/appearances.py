@@ -90,28 +90,64 @@ def pitcher_season_lines(appearances: DataFrame, runner_play: DataFrame) -> Data
     return lines.withColumn("earned_run_average", F.when(F.col("outs") > 0, 27 * F.col("earned_runs") / F.col("outs")))
 
 
-def run_expectancy_matrix(appearances: DataFrame, runner_play: DataFrame) -> DataFrame:
-    """Mean runs still to come in the half, and how often any come, per number of outs and bases taken.
+def halves_with_runs(appearances: DataFrame, runner_play: DataFrame) -> DataFrame:
+    """Appearances of known halves in games with runner movements, with ``outs`` and ``bases`` before them and the ``runs`` they brought.
 
-    Only finished halves of games with runner movements count. An appearance whose outs or bases are unknown is in no
-    group, but its runs count for those before it.
+    ``finished`` tells whether the half had a third out, and ``to_come`` counts its runs from the appearance on.
     """
     runs = runner_play.groupBy(*PLAY).agg(F.count_if(F.col("reachedbase") == B.HOME).alias("runs"))
     half = Window.partitionBy(*HALF)
     onwards = half.orderBy("atbatindex").rowsBetween(0, Window.unboundedFollowing)
-    rows = (
+    return (
         appearances.where("inning is not null and half is not null")
         .join(runner_play.select("gamepk").distinct(), "gamepk", "left_semi")
         .join(runs, PLAY, "left")
-        .withColumn("to_come", F.sum(F.coalesce("runs", F.lit(0))).over(onwards))
+        .withColumns({"runs": F.coalesce("runs", F.lit(0)), "outs": F.col("outsBefore"), "bases": bases_taken(F.col("onBase"))})
+        .withColumn("to_come", F.sum("runs").over(onwards))
         .withColumn("finished", F.max(F.coalesce(F.col("outsAfter") == 3, F.lit(False))).over(half))
-        .where("finished and outsBefore is not null and onBase is not null")
     )
-    taken = F.array_join(F.array_sort(F.array_distinct("onBase")), "")
-    return rows.groupBy(F.col("outsBefore").alias("outs"), taken.alias("bases")).agg(
+
+
+def bases_taken(bases: Column) -> Column:
+    """A list of bases as text, each once and in order."""
+    return F.array_join(F.array_sort(F.array_distinct(bases)), "")
+
+
+def expected_runs(rows: DataFrame) -> DataFrame:
+    """Per ``outs`` and ``bases`` of :func:`halves_with_runs`: appearances, mean runs to come, and how often any came."""
+    return rows.where("outs is not null and bases is not null").groupBy("outs", "bases").agg(
         F.count("*").alias("appearances"), F.avg("to_come").alias("expected_runs"), F.avg((F.col("to_come") > 0).cast("int")).alias("scoring_share"))
 
 
+def run_expectancy_matrix(appearances: DataFrame, runner_play: DataFrame) -> DataFrame:
+    """Mean runs still to come in the half, and how often any come, per number of outs and bases taken.
+
+    Only finished halves of games with runner movements count. An appearance whose outs or bases are unknown is in no
+    group, but its runs count for those before it.
+    """
+    return expected_runs(halves_with_runs(appearances, runner_play).where("finished"))
+
+
+def base_state_replay(appearances: DataFrame, runner_play: DataFrame) -> DataFrame:
+    """Appearances whose recorded bases differ from those that the movements of the one before left taken.
+
+    For each base only the latest event counts: a record of the taken bases, or a movement that frees or takes it. Movements of
+    one play happen together, and a base that is freed and taken in one is taken. So no half has to be replayed step by step, and
+    since every record starts anew, an error shows once.
+    """
+    codes = (B.FIRST, B.SECOND, B.THIRD)
+    safe = ~F.coalesce("is_out", F.lit(False))
+    latest = [F.max(F.when((F.col("startbase") == code) | (F.col("endbase") == code) & safe,
+                           F.struct("playindex", F.coalesce((F.col("endbase") == code) & safe, F.lit(False)).alias("taken")))).alias(f"at_{code}") for code in codes]
+    moved = runner_play.groupBy(*PLAY).agg(*latest)
+    order = Window.partitionBy(*HALF).orderBy("atbatindex")
+    left = [F.last(F.coalesce(F.col(f"at_{code}.taken"), F.array_contains("onBase", code)), ignorenulls=True).over(order).alias(f"left_{code}") for code in codes]
+    rows = halves_with_runs(appearances, runner_play).join(moved, PLAY, "left").select(*PLAY, "inning", "half", "bases", *left)
+    replayed = F.concat(*[F.when(F.col(f"left_{code}"), code).otherwise("") for code in codes])
+    compared = rows.select(*PLAY, "inning", "half", F.lag(replayed).over(order).alias("replayed"), F.col("bases").alias("onbase"))
+    return compared.where("replayed <> onbase")
+
+
 def half_inning_endings(game: DataFrame, linescore: DataFrame, appearances: DataFrame) -> DataFrame:
     """Each half-inning with its outs and how it ended: ``complete``, ``walk_off``, ``cut_short`` or ``unknown``."""
     outs = appearances.groupBy(*HALF).agg(F.max("outsAfter").alias("outs"))

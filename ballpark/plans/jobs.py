@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballpark.operators.games import game_winners as _game_winners
 from ballpark.operators.innings import winner_max_deficit as _winner_max_deficit
 from ballpark.operators.runners import runner_counters as _runner_counters
-from ballpark.plans import appearances, audits, baserunning, checks, load, models, season, teams
+from ballpark.plans import appearances, audits, baserunning, checks, load, models, ratings, season, teams
 from ballpark.plans.tables import SeasonBuild, season_from_folder
 from ballpark.schemas import PLATE_FEED
 from ballpark.session import scratch_path
@@ -352,6 +352,32 @@ def half_inning_endings(spark: SparkSession, folder: str) -> DataFrame:
     return appearances.half_inning_endings(b.game, b.linescore, _appearances(spark, folder, b))
 
 
+def base_state_replay(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return appearances.base_state_replay(_appearances(spark, folder, b), b.runner_play)
+
+
+# Ratings ----------------------------------------------------------------------
+
+def comeback_odds(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return ratings.comeback_odds(b.game, b.linescore)
+
+
+def player_run_values(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return ratings.player_run_values(_appearances(spark, folder, b), b.runner_play)
+
+
+def run_expectancy_chain(spark: SparkSession, folder: str) -> DataFrame:
+    b = _build(spark, folder)
+    return ratings.run_expectancy_chain(_appearances(spark, folder, b), b.runner_play)
+
+
+def team_strength(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.team_strength(_build(spark, folder).game)
+
+
 # Loads ------------------------------------------------------------------------
 # Loads write under a new folder below the session's shared checkpoint root.
 
