@@ -191,7 +191,7 @@ def fit_ranking(docs: DataFrame) -> np.ndarray:
 
 
 def in_order(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` by descending id, each partition followed by the row that comes next (``extra``).
+    """``doc_id`` and ``text`` by descending id, each partition followed by the row that comes next (``extra``). ``absent`` marks null ids.
 
     Ids alone are sorted first to find where partitions begin. Texts then move once. The last
     partition is followed by the very first row. Null ids come last.
@@ -202,16 +202,17 @@ def in_order(docs: DataFrame) -> DataFrame:
     last = max(len(tops) - 1, 0)
 
     @F.pandas_udf("array<int>")
-    def partitions(doc_ids: pd.Series) -> pd.Series:
+    def partitions(doc_ids: pd.Series, missing: pd.Series) -> pd.Series:
         """Number of the partition, and of the one before it for a row that begins a partition."""
-        absent = doc_ids.isna().to_numpy()
-        values = doc_ids.fillna(0).to_numpy(np.int64)
+        absent, values = missing.to_numpy(bool), doc_ids.to_numpy(np.int64)
         own = np.where(absent, last, np.searchsorted(-tops, -values, side="right") - 1)
         begins = ~absent & (tops[own] == values) if len(tops) else np.zeros(len(values), bool)
         return pd.Series([[o, (o - 1) % (last + 1)] if b else [o] for o, b in zip(own.tolist(), begins, strict=True)], dtype=object)
 
-    spread = docs.select("doc_id", "text", F.posexplode(partitions("doc_id")).alias("extra", "part"))
-    return spread.repartitionById(last + 1, "part").sortWithinPartitions("extra", F.desc_nulls_last("doc_id"), F.xxhash64("text")).drop("part")
+    known = F.coalesce("doc_id", F.lit(0)), F.isnull("doc_id")  # pandas would turn ids next to nulls into fractions
+    spread = docs.select("doc_id", "text", F.posexplode(partitions(*known)).alias("extra", "part"))
+    ordered = spread.repartitionById(last + 1, "part").sortWithinPartitions("extra", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
+    return ordered.select(known[0].alias("doc_id"), known[1].alias("absent"), "text", "extra")
 
 
 def edit_report(docs: DataFrame, ranks: np.ndarray | None = None) -> DataFrame:
@@ -220,20 +221,23 @@ def edit_report(docs: DataFrame, ranks: np.ndarray | None = None) -> DataFrame:
     The last third of the edited text comes from the start of the next document by descending ``doc_id``; the
     last document is followed by the first. ``near_edited`` and ``near_next`` compare a document with its edited version
     and with the next document. Null counts as empty text; its fingerprint is an empty string. Rows with the same id follow each
-    other. A single document is its own next. An empty table gives an empty result.
+    other, and rows without an id come last and keep their null. A single document is its own next. An empty table gives an empty result.
     """
     ranks = fit_ranking(docs) if ranks is None else ranks
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting = None
+        waiting = first = None
         for batch in batches:
-            ids, texts = batch["doc_id"].tolist(), [t or "" for t in batch["text"]]
+            ids = [None if absent else doc_id for doc_id, absent in zip(batch["doc_id"].tolist(), batch["absent"], strict=True)]
+            texts = [t or "" for t in batch["text"]]
             rows = list(zip(ids, texts, batch["extra"], strict=True))
             if waiting is not None:
                 rows.insert(0, waiting)
-            waiting = rows[-1]
+            first, waiting = first or rows[0], rows[-1]
             for start in range(0, len(rows) - 1, 500):
                 yield compared(rows[start:start + 501])
+        if waiting is not None and not waiting[2]:  # no row has an id, so none followed
+            yield compared([waiting, first])
 
     def compared(rows: list) -> pd.DataFrame:
         texts = [text for _, text, _ in rows]
@@ -246,7 +250,8 @@ def edit_report(docs: DataFrame, ranks: np.ndarray | None = None) -> DataFrame:
                 own, changed = prints[n], prints[len(rows) + n]
                 out.append((doc_id, len(text), sha256(data[len(rows) + n]).hexdigest(), b64encode(own.tobytes()).decode(), b64encode(changed.tobytes()).decode(),
                             likeness(own, changed), likeness(own, prints[n + 1])))
-        return pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+        found = pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+        return found.assign(doc_id=pd.array([row[0] for row in out], "Int64"))
 
     return in_order(small_batches(docs)).mapInPandas(compare, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_chars long, edited_sha256 string, "
                                       "fingerprint string, edited_fingerprint string, near_edited double, near_next double")

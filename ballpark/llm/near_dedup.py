@@ -24,6 +24,8 @@ from ballpark.llm.tables import keep_one_of_each, row_print, small_batches, writ
 BITS = 64
 #: Shingles hashed at a time, to bound memory on very long texts.
 CHUNK = 1 << 16
+#: Different fingerprints under one key above which they are cut into blocks again.
+MANY = 2000
 
 
 def simhash(text: str | None, width: int) -> int:
@@ -76,6 +78,24 @@ def linked_in(ids: np.ndarray, prints: np.ndarray, distance: int) -> Iterator[tu
             yield from zip(repeat(first), ids[found], strict=False)
 
 
+def links_by_blocks(ids: np.ndarray, prints: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same for very many fingerprints, as arrays and with some links more.
+
+    They are cut into blocks once more, made of the bits in which they differ, and compared with those that share blocks.
+    """
+    bits = [1 << bit for bit in range(BITS) if int(np.bitwise_or.reduce(prints ^ prints[0])) >> bit & 1]
+    blocks = [sum(bits[n::distance + 3]) for n in range(distance + 3)]
+    for mask in map(sum, combinations(blocks, 3)):
+        keys = prints & np.uint64(mask)
+        order = np.argsort(keys)
+        keys, values, names = keys[order], prints[order], ids[order]
+        at, ahead = np.arange(len(keys)), 1
+        while len(at := at[:np.searchsorted(at, len(keys) - ahead)]) and len(at := at[keys[at] == keys[at + ahead]]):
+            near = at[np.bitwise_count(values[at] ^ values[at + ahead]) <= distance]
+            yield names[near], names[near + ahead]
+            ahead += 1
+
+
 def links(prints: DataFrame, distance: int, spare: int = 3) -> DataFrame:
     """Links ``(a, b)`` between the ids of distinct fingerprints ``(id, print)``.
 
@@ -86,21 +106,30 @@ def links(prints: DataFrame, distance: int, spare: int = 3) -> DataFrame:
     keyed = prints.select("id", "print", F.explode(F.array(*keys)).alias("at")).select("at.n", "at.key", "id", "print")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        held: list[pd.DataFrame] = []  # rows of the last key, which may go on in the next batch
         for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            if held and (batch[["n", "key"]].iloc[[0, -1]].to_numpy() == held[0][["n", "key"]].iloc[0].to_numpy()).all():
+                held.append(batch)
+                continue
+            rows = pd.concat([*held, batch], ignore_index=True)
             n, key = rows["n"].to_numpy(), rows["key"].to_numpy()
             starts = np.flatnonzero(np.r_[True, (n[1:] != n[:-1]) | (key[1:] != key[:-1])])
-            yield found(rows, starts)
-            rest = rows.iloc[starts[-1]:]  # its key may go on in the next batch
-        if rest is not None:
-            yield found(rest, np.array([0, len(rest)]))
+            yield from found(rows, starts)
+            held = [rows.iloc[starts[-1]:]]
+        if held:
+            rows = pd.concat(held, ignore_index=True)
+            yield from found(rows, np.array([0, len(rows)]))
 
-    def found(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    def found(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
         ids, values = rows["id"].to_numpy(), rows["print"].to_numpy().view(np.uint64)
-        several = np.flatnonzero(np.diff(starts) > 1)
-        pairs = [p for i in several for p in linked_in(ids[starts[i]:starts[i + 1]], values[starts[i]:starts[i + 1]], distance)]
-        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+        sizes, pairs = np.diff(starts), []
+        for i in np.flatnonzero(sizes > 1):
+            group = slice(starts[i], starts[i + 1])
+            if sizes[i] > MANY:
+                yield from (pd.DataFrame({"a": a, "b": b}) for a, b in links_by_blocks(ids[group], values[group], distance))
+            else:
+                pairs.extend(linked_in(ids[group], values[group], distance))
+        yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     return keyed.repartition("n", "key").sortWithinPartitions("n", "key").mapInPandas(compare, "a long, b long")
 

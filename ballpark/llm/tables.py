@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballpark.session import scratch_path
+from ballpark.session import cut_lineage
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,9 +20,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     recomputation. The planner also knows the size of a written table, so it
     broadcasts a small one by itself and splits hot keys when it joins a large one.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return cut_lineage(df, purpose)
 
 
 def small_batches(docs: DataFrame) -> DataFrame:
@@ -49,14 +47,15 @@ def keep_one_of_each(docs: DataFrame, members: DataFrame) -> DataFrame:
     """
     rows = members.groupBy("doc_id", "print").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
     rows = written(rows.where("not kept or copies > 1"), "surplus_rows")
-    listed = docs.withColumn("_print", row_print(F.col("doc_id"), F.col("text")))
+    own = "_" * max(map(len, docs.columns)) + "print"  # longer than any name that is taken
+    listed = docs.withColumn(own, row_print(F.col("doc_id"), F.col("text")))
 
     def select(how: str, some: DataFrame) -> DataFrame:
-        same = listed["doc_id"].eqNullSafe(some["doc_id"]) & (listed["_print"] == some["print"])
+        same = listed["doc_id"].eqNullSafe(some["doc_id"]) & (listed[own] == some["print"])
         return listed.join(some, same, how)
 
     kept_once = rows.where("kept")
     if kept_once.isEmpty():
         return select("left_anti", rows).select(*docs.columns)
-    once = select("left_semi", kept_once).dropDuplicates(["doc_id", "_print"])
+    once = select("left_semi", kept_once).dropDuplicates(["doc_id", own])
     return select("left_anti", rows).unionByName(once).select(*docs.columns)
