@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.llm import exact_dedup, mixing, near_dedup, packing, quality, queries
-from ballpark.llm.tables import read_table, written
+from ballpark.llm.tables import read_table
+from ballpark.session import scratch_path, short_lived_tables
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +50,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; the output of each is written before the next one reads it."""
+    """Apply all stages to the table ``documents``; the output of each is written before the next one reads it.
+
+    Tables that a stage makes for itself are removed when it is done.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), "pipeline")
+        path = scratch_path(spark, "pipeline")
+        with short_lived_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
