@@ -37,6 +37,8 @@ CUT = re.compile(rf"[^{BLANK}](?!\r)[{BLANK}]")
 WINDOW = 1 << 20
 #: Characters of a short stretch.
 SHORT = 50
+#: Marks that end words and sentences.
+MARKS = ".,;:!?"
 
 
 def stretches(text: str) -> Iterator[list[str]]:
@@ -123,10 +125,14 @@ class PieceCodec:
         self.ranks = {piece: places[score] for piece, score in scores.items()}
         if len(self.bytes) != 256 or any(library.is_unused(n) for n in plain) or any(map(CUT.search, self.ids)):
             raise ValueError(f"{path}: not a vocabulary of plain merges with byte pieces")
+        self.marks_apart = not any(left.isalpha() and right in MARKS for piece in self.ids for left, right in pairwise(piece))
         self.known = Recent(self.merge, kept)
 
     def merge(self, stretch: str) -> tuple[int, ...]:
-        """Ids of a stretch of normalised text."""
+        """Ids of a stretch of normalised text. Marks after a word are looked up apart from it, if no piece holds both."""
+        word = stretch.rstrip(MARKS)
+        if self.marks_apart and word != stretch and word[-1:].isalpha():
+            return self.known[word] + self.known[stretch[len(word):]]
         merge = merge_word if len(stretch) <= SHORT else merge_by_agenda
         merged = list(merge(list(stretch), self.ranks))
         try:
