@@ -44,7 +44,7 @@ archive.kilkennypost.com/1998/7/  www.renaultclub.net/fr/forum/1204  docs.openca
 """.split()
 #: Pages to leave out, all made up; addresses are built like those above, so that words tell them apart: gambling, pills, adult pages, loans, fakes, trackers, link farms, pirated copies and fraud.
 BLOCKED_URLS = """
-www.royal-casino-slots.com/bonus/welcome  play-poker-online.net/free-chips  luckyspin777.biz/jackpot  bestbetting-tips.info/football/odds
+www.royal-casino-slots.com/bonus/welcome  play-poker-online.org/free-chips  luckyspin777.biz/jackpot  bestbetting-tips.info/football/odds
 www.megajackpot-lottery.top/winner  sportsbet-bonus.xyz/signup  roulette-strategy-win.com/secret  vegas-slots4free.net/play-now
 online-blackjack-money.biz/deposit  betwin365.click/register?ref=8831  casino.goldrush-games.top/free-spins  freebets-today.info/promo-code
 buy-viagra-cheap.com/order  canadian-pharmacy-24h.ru/cialis  discount-pills-online.biz/no-prescription  www.cheapmeds-rx.net/tramadol
@@ -58,20 +58,20 @@ debt-relief-offer.info/apply-now  crypto-giveaway-bonus.com/claim  replica-rolex
 fake-id-maker.biz/order  cheap-jerseys-wholesale.ru/nfl  raybans-discount-outlet.top/sale  designer-replica-bags.info/gucci
 ads.trackclick-media.com/click?id=991  adserver.bannerrotate.net/show.php  pixel.adtracker-sync.com/track.gif  popads-delivery.xyz/popunder
 clickbank-affiliate-offers.com/hop  track.affiliate-clicks.info/redirect  syndication.adnetwork-serve.net/banner  promo.doubleads-exchange.top/imp
-buy-backlinks-seo.com/cheap  free-link-directory.info/submit  seo-rank-booster.biz/links  article-spinner-spam.net/auto
+buy-backlinks-seo.com/cheap  free-link-directory.org/submit  seo-rank-booster.biz/links  article-spinner-spam.net/auto
 guest-post-links.xyz/buy  comment-spam-bot.ru/download  www.linkfarm-exchange.com/partners  buy-instagram-followers.top/cheap
-cracked-software-free.com/keygen  download-warez.ru/serial-crack  free-movies-torrent.xyz/download  mp3-download-free.click/album
+cracked-software-free.com/keygen  download-warez.ru/serial-crack  free-movies-torrent.org/download  mp3-download-free.click/album
 windows-activator-crack.net/kms  full-version-keygen.info/download  watch-free-hd-stream.top/movie  apk-mod-hack.biz/unlimited-coins
 secure-login-paypa1.com/verify-account  account-update-bank.xyz/login.php  your-prize-winner.click/claim-now  free-iphone-giveaway.top/survey
 appleid-verify-support.info/signin  virus-alert-fix-pc.com/call-now  netflix-free-gift.xyz/claim  win-gift-card-now.biz/survey
 you-wont-believe-this.click/shocking  doctors-hate-this-trick.com/miracle  celebrity-gossip-shock.info/viral  one-weird-trick.top/belly-fat
-m.slots-jackpot-casino.com/en/4107  shop.herbal-pills-cheap.com/de/281.html  blog.best-online-bets.net/de/1920  www.adult-cams-free.com/es/videos/77/
-www.poker-bonus-codes.com/fr/jeux  m.football-betting-odds.net/en/matches/31  ads.banner-clicks.com/406  www.cheap-replica-bags.com/sale/52
-archive.porn-clips.com/2011/4/  www.sports-bets-forum.net/fr/forum/1877  docs.keygen-cracks.com/en/download.html  www.payday-cash-loans.com/apply
+m.slots-jackpot-casino.com/en/4107  shop.herbal-pills-cheap.org/de/281.html  blog.best-online-bets.net/de/1920  www.adult-cams-free.com/es/videos/77/
+www.poker-bonus-codes.org/fr/jeux  m.football-betting-odds.net/en/matches/31  ads.banner-clicks.com/406  www.cheap-replica-bags.com/sale/52
+archive.porn-clips.org/2011/4/  www.sports-bets-forum.org/fr/forum/1877  docs.keygen-cracks.com/en/download.html  www.payday-cash-loans.com/apply
 """.split()
 BUCKETS = 1 << 18
 #: Score from which a page is blocked. Cross-validation on the table makes fewest errors here, and pages in doubt stay.
-BLOCKED_FROM = 0.7
+BLOCKED_FROM = 0.65
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
