@@ -311,7 +311,7 @@ def playid_consistency(runner_play: DataFrame) -> DataFrame:
 
 def event_text_variants(runner_play: DataFrame) -> DataFrame:
     """``(folded, spellings, rows)``: play texts spelled in more than one way."""
-    folded = F.regexp_replace(F.lower("eventtype"), r"[\s_]", "")
+    folded = F.regexp_replace(F.lower("eventtype"), r"(?U)[\s_]", "")
     return (
         runner_play.filter(F.col("eventtype").isNotNull())
         .groupBy(folded.alias("folded"))
@@ -465,7 +465,7 @@ WHERE EXISTS (SELECT 1 FROM ids i JOIN shared s ON i.pid = s.pid
 """)
 
 EVENT_TEXT_VARIANTS_SQL = with_tables("""
-SELECT regexp_replace(lower(eventtype), '[\\s_]', '', 'g') AS folded, list_sort(list(DISTINCT eventtype)) AS spellings,
+SELECT regexp_replace(lower(eventtype), '[\\s\\x0B\\x{85}\\p{Z}_]', '', 'g') AS folded, list_sort(list(DISTINCT eventtype)) AS spellings,
     count(*) AS rows
 FROM runner_play WHERE eventtype IS NOT NULL GROUP BY 1 HAVING count(DISTINCT eventtype) >= 2
 """)
