@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ballpark.operators.games import filter_decided_games, filter_game_type, game_winners
 from ballpark.plans.appearances import HALF, expected_runs, halves_with_runs
-from ballpark.plans.teams import win_expectancy_table
+from ballpark.plans.teams import situation_odds
 from ballpark.session import cut_lineage
 
 STATE = ["outs", "bases"]
@@ -20,10 +20,11 @@ def comeback_odds(game: DataFrame, linescore: DataFrame) -> DataFrame:
     ``margin`` is the winner's lead in that half, the latest one if several share the chance. Chances are those of
     :func:`ballpark.plans.teams.win_expectancy_table`, each as one division, so that equal shares are equal numbers.
     """
-    odds = win_expectancy_table(game, linescore).select(
-        F.col("inning").alias("_inning"), F.col("half").alias("_half"), F.col("margin").alias("_margin"), "situations", "batting_team_won")
-    halves = linescore.join(game_winners(game), "gamepk").select(
-        "gamepk", "team_id", "inning", "half", F.col("battingteam_score_diff").alias("ahead"), (F.col("battingteamid") == F.col("team_id")).alias("bats"))
+    halves = cut_lineage(linescore.join(game_winners(game), "gamepk").select(
+        "gamepk", "team_id", "inning", "half", F.col("battingteam_score_diff").alias("ahead"), (F.col("battingteamid") == F.col("team_id")).alias("bats")), "halves")
+    # The same situations recur in all seasons, so their table stays small.
+    odds = F.broadcast(situation_odds(halves.withColumnRenamed("ahead", "margin"), F.col("bats")).select(
+        F.col("inning").alias("_inning"), F.col("half").alias("_half"), F.col("margin").alias("_margin"), "situations", "batting_team_won"))
     same = F.col("inning").eqNullSafe(F.col("_inning")) & F.col("half").eqNullSafe(F.col("_half")) & F.col("ahead").eqNullSafe(F.col("_margin"))
     won = F.when(F.col("bats"), F.col("batting_team_won")).otherwise(F.col("situations") - F.col("batting_team_won"))
     lowest = F.min(F.struct(

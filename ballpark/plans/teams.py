@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballpark.functions.scalar import ratio
@@ -246,15 +246,14 @@ def inning_run_distribution(linescore: DataFrame) -> DataFrame:
 def win_expectancy_table(game: DataFrame, linescore: DataFrame) -> DataFrame:
     """``(inning, half, margin, situations, batting_team_won, win_rate)``."""
     winners = game_winners(game).select("gamepk", F.col("team_id").alias("_winner"))
-    return (
-        linescore.join(winners, "gamepk")
-        .groupBy("inning", "half", F.col("battingteam_score_diff").alias("margin"))
-        .agg(
-            F.count("*").alias("situations"),
-            F.count_if(F.col("battingteamid") == F.col("_winner")).alias("batting_team_won"),
-        )
-        .withColumn("win_rate", ratio("batting_team_won", "situations"))
-    )
+    halves = linescore.join(winners, "gamepk").withColumnRenamed("battingteam_score_diff", "margin")
+    return situation_odds(halves, F.col("battingteamid") == F.col("_winner"))
+
+
+def situation_odds(halves: DataFrame, won: Column) -> DataFrame:
+    """Per ``(inning, half, margin)``: the number of ``halves``, and in how many, and what share of them, the batting team ``won`` the game."""
+    counts = halves.groupBy("inning", "half", "margin").agg(F.count("*").alias("situations"), F.count_if(won).alias("batting_team_won"))
+    return counts.withColumn("win_rate", ratio("batting_team_won", "situations"))
 
 
 def score_mismatch_check(game: DataFrame, linescore: DataFrame) -> DataFrame:
