@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.operators.games import game_winners
+from ballpark.session import cut_lineage
 
 FEATURES = ["margin", "inning", "half", "margin_x_inning", "late_margin"]
 
@@ -86,7 +87,7 @@ def win_probability_table(game: DataFrame, linescore: DataFrame) -> DataFrame:
     Fits on the training games and reports, for every situation seen in the
     data, the observed rate next to the model's probability.
     """
-    rows = situations(game, linescore)
+    rows = cut_lineage(situations(game, linescore), "situations")  # read in every step of the fit
     train, _ = held_out(rows)
     model = fit_win_probability(train)
     table = rows.groupBy("inning", "half", "margin").agg(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ballpark.plans import ratings
+from ballpark.plans import models, ratings
 from ballpark.plans.tables import build_season
 from tests.feeds import game_line, innings_lines, make_feeds
 
@@ -20,3 +20,9 @@ def test_only_the_table_of_situations_is_broadcast_for_comeback_odds(season):
     odds = ratings.comeback_odds(season.game, season.linescore)
     assert _plan(odds).count("BroadcastExchange") == 1
     assert {r.gamepk: (r.team_id, r.inning, r.half, r.margin) for r in odds.collect()} == {1: (2, 1, 0, 0), 2: (1, 1, 0, 0)}
+
+
+def test_training_rows_are_made_without_a_broadcast(season):
+    rows = models.situations(season.game, season.linescore)
+    assert "Broadcast" not in _plan(rows)
+    assert rows.count() == 8
