@@ -2,7 +2,7 @@
 
 import pytest
 
-from ballpark.plans import models, ratings
+from ballpark.plans import models, ratings, teams
 from ballpark.plans.tables import build_season
 from tests.feeds import game_line, innings_lines, make_feeds
 
@@ -26,3 +26,8 @@ def test_training_rows_are_made_without_a_broadcast(season):
     rows = models.situations(season.game, season.linescore)
     assert "Broadcast" not in _plan(rows)
     assert rows.count() == 8
+
+
+def test_tables_with_a_row_per_game_are_not_collected_on_the_driver(season):
+    plan = _plan(teams.win_expectancy_table(season.game, season.linescore))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
