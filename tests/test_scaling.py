@@ -1,10 +1,14 @@
 """Plans that must hold when the feeds grow."""
 
+import datetime as dt
+import tempfile
+
 import pytest
 
 from ballpark.plans import models, ratings, teams
 from ballpark.plans.tables import build_season
-from tests.feeds import game_line, innings_lines, make_feeds
+from ballpark.streaming import folders, streams
+from tests.feeds import D0, game_line, innings_lines, make_feeds
 
 
 def _plan(df) -> str:
@@ -31,3 +35,12 @@ def test_training_rows_are_made_without_a_broadcast(season):
 def test_tables_with_a_row_per_game_are_not_collected_on_the_driver(season):
     plan = _plan(teams.win_expectancy_table(season.game, season.linescore))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_each_changed_folder_is_built_once_however_many_files_it_has(spark):
+    # Made-up season: two days, each in several files that are read one at a time.
+    games = [game_line(g, line_no=g, day=D0 + dt.timedelta(g % 2)) for g in range(1, 9)]
+    landing, state = tempfile.mkdtemp(prefix="ballpark-landing-"), tempfile.mkdtemp(prefix="ballpark-state-")
+    make_feeds(spark, games).games.repartition(3, "line_no").write.partitionBy("snapshot_date").parquet(streams.landing_path(landing, "games"))
+    assert streams.stream_game_latest(spark, landing, state, max_files_per_trigger=1).count() == 8
+    assert folders.read_ledger(spark, folders.FolderStore(state)).count() == 2
