@@ -6,7 +6,7 @@ keeps and drops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballpark.functions.scalar import parse_game_date, parse_game_time
@@ -296,17 +296,25 @@ def game_history(game_feed: DataFrame) -> DataFrame:
         F.lead("snapshot_date").over(by_date).alias("valid_to"), *[F.col(f"told.{c}").alias(c.lower()) for c in told])
 
 
-def playid_consistency(runner_play: DataFrame) -> DataFrame:
+def id_bytes(name: str) -> Column:
+    """The UUID in a text column as its 16 bytes: the same for upper and lower case."""
+    return F.unhex(F.translate(name, "-", "")).alias(name)
+
+
+def playid_consistency(movements: DataFrame) -> DataFrame:
     """``(issue, gamepk, atbatindex, playindex, ids)``: plays with several ids and
-    ids shared by several plays (ids compared ignoring case)."""
+    ids shared by several plays.
+
+    ``playid`` is given as by :func:`id_bytes`. Plays are reduced to their distinct ids once; these are then
+    brought together by id.
+    """
     play = ["gamepk", "atbatindex", "playindex"]
-    ids = runner_play.filter(F.col("playid").isNotNull()).select(*play, F.lower("playid").alias("pid")).distinct()
-    per_play = ids.groupBy(*play).agg(F.count("*").alias("ids"))
-    many = per_play.filter(F.col("ids") >= 2).select(F.lit("many_ids").alias("issue"), *play, "ids")
-    shared_ids = ids.groupBy("pid").agg(F.count("*").alias("_plays")).filter(F.col("_plays") >= 2).select("pid")
-    shared_plays = ids.join(shared_ids, "pid", "left_semi").select(*play).distinct()
-    shared = shared_plays.join(per_play, play).select(F.lit("shared_id").alias("issue"), *play, "ids")
-    return many.unionByName(shared)
+    plays = movements.where("playid is not null").groupBy(*play).agg(F.collect_set("playid").alias("pids"))
+    each = plays.select(*play, F.size("pids").cast("long").alias("ids"), F.explode("pids").alias("pid"))
+    known = each.withColumn("shared", F.count("*").over(Window.partitionBy("pid")) > 1).where("shared or ids > 1")
+    issues = F.array(F.when(F.max("ids") > 1, "many_ids"), F.when(F.bool_or("shared"), "shared_id"))
+    found = known.groupBy(*play).agg(F.max("ids").alias("ids"), F.array_compact(issues).alias("issues"))
+    return found.select(F.explode("issues").alias("issue"), *play, "ids")
 
 
 def event_text_variants(runner_play: DataFrame) -> DataFrame:

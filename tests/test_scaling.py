@@ -5,10 +5,10 @@ import tempfile
 
 import pytest
 
-from ballpark.plans import models, ratings, teams
+from ballpark.plans import audits, models, ratings, teams
 from ballpark.plans.tables import build_season
 from ballpark.streaming import folders, streams
-from tests.feeds import D0, game_line, innings_lines, make_feeds
+from tests.feeds import D0, game_line, innings_lines, make_feeds, runner_line
 
 
 def _plan(df) -> str:
@@ -44,3 +44,14 @@ def test_each_changed_folder_is_built_once_however_many_files_it_has(spark):
     make_feeds(spark, games).games.repartition(3, "line_no").write.partitionBy("snapshot_date").parquet(streams.landing_path(landing, "games"))
     assert streams.stream_game_latest(spark, landing, state, max_files_per_trigger=1).count() == 8
     assert folders.read_ledger(spark, folders.FolderStore(state)).count() == 2
+
+
+def test_play_ids_are_compared_in_one_pass_over_the_feed(spark):
+    # Made-up ids: play 1 has two, the second of which is also that of play 2 in capitals.
+    a, b, c = (f"{n}0000000-aaaa-bbbb-cccc-00000000000{n}" for n in (1, 2, 3))
+    steals = [runner_line(1, 0, play, runner, line, start="1B", end="2B", play_id=id)
+              for line, (play, runner, id) in enumerate([(1, 7, a), (1, 8, b), (2, 7, b.upper()), (3, 7, c)], 1)]
+    season = build_season(make_feeds(spark, [game_line(1)], runners=steals))
+    found = audits.playid_consistency(season.movements(audits.id_bytes("playid")))
+    assert _plan(found).count("Scan ExistingRDD") == 2  # games and runners
+    assert {tuple(r) for r in found.collect()} == {("many_ids", 1, 0, 1, 2), ("shared_id", 1, 0, 1, 2), ("shared_id", 1, 0, 2, 1)}
