@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballpark.functions import bases as B
-from ballpark.operators.manifest import GAME_UNIT, restrict_to_manifest
+from ballpark.operators.manifest import GAME_UNIT, merged_by_game, restrict_to_manifest
 from ballpark.plans.tables_sql import with_tables
 from ballpark.plans.teams import walk_off_wins
 
@@ -95,14 +95,16 @@ def halves_with_runs(appearances: DataFrame, runner_play: DataFrame) -> DataFram
 
     ``finished`` tells whether the half had a third out, and ``to_come`` counts its runs from the appearance on.
     """
-    runs = runner_play.groupBy(*PLAY).agg(F.count_if(F.col("reachedbase") == B.HOME).alias("runs"))
+    # One pass over the movements: a game has a row if it has any, with the appearance of each of its few runs.
+    scoring = runner_play.groupBy("gamepk").agg(F.collect_list(F.when(F.col("reachedbase") == B.HOME, F.col("atbatindex"))).alias("scoring"))
+    runs = F.size(F.filter("scoring", lambda play: play == F.col("atbatindex"))).cast("long")
     half = Window.partitionBy(*HALF)
     onwards = half.orderBy("atbatindex").rowsBetween(0, Window.unboundedFollowing)
     return (
         appearances.where("inning is not null and half is not null")
-        .join(runner_play.select("gamepk").distinct(), "gamepk", "left_semi")
-        .join(runs, PLAY, "left")
-        .withColumns({"runs": F.coalesce("runs", F.lit(0)), "outs": F.col("outsBefore"), "bases": bases_taken(F.col("onBase"))})
+        .join(merged_by_game(scoring), "gamepk")
+        .withColumns({"runs": runs, "outs": F.col("outsBefore"), "bases": bases_taken(F.col("onBase"))})
+        .drop("scoring")
         .withColumn("to_come", F.sum("runs").over(onwards))
         .withColumn("finished", F.max(F.coalesce(F.col("outsAfter") == 3, F.lit(False))).over(half))
     )

@@ -4,8 +4,9 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from ballpark.plans import audits, models, ratings, teams
+from ballpark.plans import appearances, audits, models, ratings, teams
 from ballpark.plans.tables import build_season
 from ballpark.streaming import folders, streams
 from tests.feeds import D0, game_line, innings_lines, make_feeds, runner_line
@@ -55,3 +56,13 @@ def test_play_ids_are_compared_in_one_pass_over_the_feed(spark):
     found = audits.playid_consistency(season.movements(audits.id_bytes("playid")))
     assert _plan(found).count("Scan ExistingRDD") == 2  # games and runners
     assert {tuple(r) for r in found.collect()} == {("many_ids", 1, 0, 1, 2), ("shared_id", 1, 0, 1, 2), ("shared_id", 1, 0, 2, 1)}
+
+
+def test_runs_of_appearances_take_one_pass_over_the_movements(spark):
+    runs = [runner_line(1, at_bat, 0, runner, runner, start="3B", end="score") for at_bat, runner in ((0, 7), (0, 8), (2, 9))]
+    season = build_season(make_feeds(spark, [game_line(1), game_line(2)], runners=runs))
+    seen = spark.createDataFrame([(game, at_bat, 1, 0, [], 0, 3) for game in (1, 2) for at_bat in range(3)],
+                                 "gamepk long, atbatindex int, inning int, half int, onBase array<string>, outsBefore int, outsAfter int")
+    rows = appearances.halves_with_runs(seen, season.movements(F.col("reachedbase")))
+    assert _plan(rows).count("Scan ExistingRDD") == 3  # appearances, games and runners
+    assert sorted((r.gamepk, r.atbatindex, r.runs, r.to_come) for r in rows.collect()) == [(1, 0, 2, 3), (1, 1, 0, 1), (1, 2, 1, 1)]
