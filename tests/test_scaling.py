@@ -66,3 +66,12 @@ def test_runs_of_appearances_take_one_pass_over_the_movements(spark):
     rows = appearances.halves_with_runs(seen, season.movements(F.col("reachedbase")))
     assert _plan(rows).count("Scan ExistingRDD") == 3  # appearances, games and runners
     assert sorted((r.gamepk, r.atbatindex, r.runs, r.to_come) for r in rows.collect()) == [(1, 0, 2, 3), (1, 1, 0, 1), (1, 2, 1, 1)]
+
+
+def test_a_batch_writes_its_rows_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(folders, "cut_lineage", lambda df, *_: written.append(df.columns) or df)
+    store = folders.FolderStore(tempfile.mkdtemp(prefix="ballpark-once-"))
+    folders.apply_batch(spark, store, make_feeds(spark, [game_line(1)], innings_lines(1, [3], [4])))
+    assert written == [["gamePk", "snapshot_date"]]
+    assert folders.current_table(spark, store, "linescore").count() == 2
