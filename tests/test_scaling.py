@@ -68,6 +68,24 @@ def test_runs_of_appearances_take_one_pass_over_the_movements(spark):
     assert sorted((r.gamepk, r.atbatindex, r.runs, r.to_come) for r in rows.collect()) == [(1, 0, 2, 3), (1, 1, 0, 1), (1, 2, 1, 1)]
 
 
+def test_a_stream_of_steals_stores_only_steals_and_withdraws_replaced_ones(spark):
+    # Made-up season: game 2 has a play id that is no UUID, and a later folder takes back the steals of game 3.
+    def steals(game, runner, **more):
+        return [runner_line(game, at_bat, 0, runner, at_bat, start="1B", end="2B", reason="r_stolen_base_2b", **more) for at_bat in range(36)]
+
+    moves = [runner_line(1, at_bat, 1, 9, at_bat, start="1B", end="2B") for at_bat in range(40, 60)]
+    bad = runner_line(2, 70, 0, 9, 70, start="1B", end="2B", play_id="none")
+    late = D0 + dt.timedelta(1)
+    feeds = make_feeds(spark, [*map(game_line, (1, 2, 3)), game_line(3, day=late)], runners=[*steals(1, 7), *moves, *steals(2, 8), bad, *steals(3, 6)])
+    landing, state = tempfile.mkdtemp(prefix="ballpark-landing-"), tempfile.mkdtemp(prefix="ballpark-state-")
+    for feed in ("games", "runners"):
+        getattr(feeds, feed).write.partitionBy("snapshot_date").parquet(streams.landing_path(landing, feed))
+    assert [tuple(r) for r in streams.stream_stolen_base_leaders(spark, landing, state).collect()] == [(7, "Runner 7", 36)]
+    store = folders.FolderStore(state)
+    assert spark.read.parquet(store.folders("steals")).count() == 3 * 36 + 1
+    assert [tuple(r) for r in folders.current_rejects(spark, store).collect()] == [("runner_play", 2, ["bad_uuid"])]
+
+
 def test_a_batch_writes_its_rows_once(spark, monkeypatch):
     written = []
     monkeypatch.setattr(folders, "cut_lineage", lambda df, *_: written.append(df.columns) or df)
