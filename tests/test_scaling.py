@@ -93,3 +93,14 @@ def test_a_batch_writes_its_rows_once(spark, monkeypatch):
     folders.apply_batch(spark, store, make_feeds(spark, [game_line(1)], innings_lines(1, [3], [4])))
     assert written == [["gamePk", "snapshot_date"]]
     assert folders.current_table(spark, store, "linescore").count() == 2
+
+
+def test_a_batch_of_many_folders_is_not_stored_in_a_file_for_each(spark):
+    days = [D0 + dt.timedelta(n) for n in range(30)]
+    games = [game_line(g, day=day) for g, day in enumerate(days, 1)]
+    halves = [line for g, day in enumerate(days, 1) for line in innings_lines(g, [3], [4], day=day)]
+    store = folders.FolderStore(tempfile.mkdtemp(prefix="ballpark-files-"))
+    folders.apply_batch(spark, store, make_feeds(spark, games, halves))
+    for name, rows in (("game", 30), ("linescore", 60)):
+        assert len(spark.read.parquet(store.folders(name)).inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert folders.current_table(spark, store, name).count() == rows
