@@ -104,3 +104,15 @@ def test_a_batch_of_many_folders_is_not_stored_in_a_file_for_each(spark):
     for name, rows in (("game", 30), ("linescore", 60)):
         assert len(spark.read.parquet(store.folders(name)).inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
         assert folders.current_table(spark, store, name).count() == rows
+
+
+def test_a_stream_of_many_days_keeps_games_current_in_few_files(spark):
+    # Made-up season: twenty games on as many days, then a correction of the first.
+    games = [game_line(g, day=D0 + dt.timedelta(g)) for g in range(1, 21)]
+    landing, state = tempfile.mkdtemp(prefix="ballpark-landing-"), tempfile.mkdtemp(prefix="ballpark-state-")
+    for arrival in (games, [game_line(1, day=D0 + dt.timedelta(30), scores=(9, 4))]):
+        make_feeds(spark, arrival).games.coalesce(1).write.mode("append").partitionBy("snapshot_date").parquet(streams.landing_path(landing, "games"))
+        latest = streams.stream_game_latest(spark, landing, state)
+    assert latest.count() == 20
+    assert [(r.awayteamscore, r.hometeamscore) for r in latest.where("gamepk = 1").collect()] == [(9, 4)]
+    assert len(spark.read.parquet(folders.FolderStore(state).folders("game")).inputFiles()) < 20
