@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ballpark.operators.manifest import latest_snapshot, restrict_to_manifest
 from ballpark.plans import appearances, audits, models, ratings, teams
 from ballpark.plans.tables import build_season
 from ballpark.streaming import folders, streams
@@ -38,6 +39,19 @@ def test_tables_with_a_row_per_game_are_not_collected_on_the_driver(season):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_lines_that_lie_together_by_game_are_not_shuffled_for_the_manifest(spark):
+    # Made-up season: game 1 moved to a later day and keeps a line of the first; no games file holds game 3.
+    late = D0 + dt.timedelta(1)
+    feeds = make_feeds(spark, [game_line(1), game_line(1, day=late), game_line(2)],
+                       innings_lines(1, [3], [4]) + innings_lines(1, [5], [6], day=late) + innings_lines(2, [1], [0]) + innings_lines(3, [1], [0]))
+    dealt = feeds.linescores.repartition("gamePk")
+    kept = restrict_to_manifest(dealt, latest_snapshot(feeds.games))
+    assert _plan(kept).count("Exchange hashpartitioning") == 2  # the lines and the manifest, once each
+    assert sorted((r.gamePk, r.runs) for r in kept.collect()) == [(1, 5), (1, 6), (2, 0), (2, 1)]
+    both_days = restrict_to_manifest(dealt, feeds.games.select("gamePk", "snapshot_date"))
+    assert sorted((r.gamePk, r.runs) for r in both_days.collect()) == [(1, 3), (1, 4), (1, 5), (1, 6), (2, 0), (2, 1)]
+
+
 def test_each_changed_folder_is_built_once_however_many_files_it_has(spark):
     # Made-up season: two days, each in several files that are read one at a time.
     games = [game_line(g, line_no=g, day=D0 + dt.timedelta(g % 2)) for g in range(1, 9)]
